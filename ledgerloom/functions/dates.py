@@ -32,3 +32,13 @@ def slash_date_prefix(text: Column | str) -> Column:
     """True when the text starts, after optional white space, with d/M/yyyy digits."""
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(text.rlike(SLASH_DAY_PREFIX), F.lit(False))
+
+
+def day_sql(column: str) -> str:
+    """The same day rule as a DuckDB SQL expression over ``column`` (used by SQL cross-checks)."""
+    return (
+        "coalesce("
+        f"try_strptime(nullif(regexp_extract({column}, '^\\s*(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})', 1), ''), '%Y-%m-%d'), "
+        f"try_strptime(nullif(regexp_extract({column}, '^\\s*(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), ''), '%d/%m/%Y')"
+        ")::DATE"
+    )

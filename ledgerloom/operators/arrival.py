@@ -62,3 +62,18 @@ def arrival_sequence(bronze: DataFrame) -> DataFrame:
     rows = distinct_rows(bronze.select("source_file", "row_idx", "landed_at"))
     numbered = number_rows(rows, ARRIVAL_COLUMNS, name="seq")
     return numbered.select("source_file", "row_idx", "seq")
+
+
+# SQL cross-checks (DuckDB, over a view named txn_bronze).
+# The first-arriving whole row per ID.
+FIRST_ARRIVAL_SQL = """
+SELECT transaction_id, source_file, row_idx, landed_at, customer_id, amount, transaction_date, merchant
+FROM txn_bronze
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, source_file, row_idx) = 1
+"""
+
+# Dense arrival position of each distinct raw row.
+ARRIVAL_SEQUENCE_SQL = """
+SELECT source_file, row_idx, row_number() OVER (ORDER BY landed_at, source_file, row_idx) AS seq
+FROM (SELECT DISTINCT source_file, row_idx, landed_at FROM txn_bronze)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_mixed_date
+from ledgerloom.functions.dates import day_sql, parse_mixed_date
 from ledgerloom.operators.arrival import pick_by_arrival
 from ledgerloom.operators.copies import count_copies, expand_copies
 from ledgerloom.schemas import ARRIVAL_COLUMNS, BRONZE_COLUMNS
@@ -76,3 +76,33 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
         "reason", F.when(~positive_amount(), F.lit("bad_amount")).otherwise(F.lit("no_customer"))
     )
     return dup_rows.select(*BRONZE_COLUMNS, "reason").unionByName(head_rows.select(*BRONZE_COLUMNS, "reason"))
+
+
+# SQL cross-checks (DuckDB, over a view named txn_bronze).
+_DAY = day_sql("transaction_date")
+# The first-arriving copy of every ID (NULL IDs one group).
+FIRST_COPY_CTE = """kept AS (
+  SELECT * FROM txn_bronze
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, source_file, row_idx) = 1
+)"""
+
+# Deduplicated, valid rows with the parsed day.
+CLEAN_TRANSACTIONS_SQL = f"""
+WITH {FIRST_COPY_CTE}
+SELECT transaction_id, customer_id, amount, {_DAY} AS transaction_date, merchant
+FROM kept WHERE amount > 0 AND customer_id IS NOT NULL
+"""
+
+# Every dropped raw row with its reason.
+REJECTED_ROWS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, source_file, row_idx) AS rn
+  FROM txn_bronze
+)
+SELECT source_file, row_idx, landed_at, transaction_id, customer_id, amount, transaction_date, merchant,
+  CASE WHEN rn > 1 THEN 'duplicate'
+       WHEN amount IS NULL OR amount <= 0 THEN 'bad_amount'
+       ELSE 'no_customer' END AS reason
+FROM r
+WHERE rn > 1 OR NOT coalesce(amount > 0 AND customer_id IS NOT NULL, false)
+"""

@@ -134,3 +134,29 @@ SELECT event_id // 400 AS batch_id, i AS row_idx,
   CASE WHEN i % 40 = 0 THEN '???INVALID###' ELSE upper(event_type) END AS merchant
 FROM (SELECT *, event_id % 400 AS i FROM events)
 """
+
+# Single rules as SQL over a view named events.
+DUPLICATE_IDS_SQL = """
+SELECT event_id, '2024' || lpad((event_id - (event_id % 400 % 50 = 0 AND event_id % 400 > 0)::INT)::VARCHAR, 19, '0')
+  AS transaction_id FROM events
+"""
+NEGATIVE_AMOUNTS_SQL = """
+SELECT event_id, (value::DECIMAL(18,2) * CASE WHEN event_id % 400 % 75 = 0 THEN -1 ELSE 1 END)::DOUBLE AS amount
+FROM events
+"""
+OUTLIER_AMOUNTS_SQL = """
+SELECT event_id, (value::DECIMAL(18,2) * CASE WHEN event_id % 400 % 90 = 0 THEN 1000 ELSE 1 END)::DOUBLE AS amount
+FROM events
+"""
+NULL_CUSTOMERS_SQL = """
+SELECT event_id, CASE WHEN event_id % 400 % 30 <> 0 THEN 'C' || (10000 + user_id) END AS customer_id FROM events
+"""
+PERIODIC_MERCHANTS_SQL = """
+SELECT event_id, CASE WHEN event_id % 400 % 40 = 0 THEN '???INVALID###' ELSE upper(event_type) END AS merchant
+FROM events
+"""
+MIXED_TIMESTAMPS_SQL = """
+SELECT event_id, CASE WHEN event_id % 400 % 60 = 0 THEN strftime(ts, '%d/%m/%Y %H:%M')
+                      ELSE strftime(ts, '%Y-%m-%dT%H:%M:%SZ') END AS transaction_date
+FROM events
+"""

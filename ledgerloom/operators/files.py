@@ -83,3 +83,17 @@ def late_landed_files(bronze: DataFrame, late_after_seconds: int = LATE_AFTER_SE
         F.floor(_delay_micros("created_at", "landed_at") / 1_000_000).cast("long").alias("delay_seconds"),
         overtaken.cast("long").alias("overtaken"),
     )
+
+
+# SQL cross-check (DuckDB): late files with a direct count of overtaking files.
+LATE_LANDED_FILES_SQL = """
+WITH f AS (
+  SELECT source_file, min(landed_at) AS landed_at,
+    try_strptime(regexp_extract(source_file, 'transactions_batch_(\\d{8}_\\d{6}_\\d{6})\\.csv', 1), '%Y%m%d_%H%M%S_%f') AS created_at
+  FROM txn_bronze GROUP BY source_file
+)
+SELECT a.source_file, a.created_at, a.landed_at,
+  floor((epoch_us(a.landed_at) - epoch_us(a.created_at)) / 1000000)::BIGINT AS delay_seconds,
+  (SELECT count(*) FROM f b WHERE b.created_at > a.created_at AND b.landed_at < a.landed_at) AS overtaken
+FROM f a WHERE a.landed_at > a.created_at + INTERVAL 1 HOUR
+"""

@@ -198,3 +198,110 @@ def backfill_range(served_totals: DataFrame, recomputed: DataFrame, start: str,
     kept = served_totals.where(~F.coalesce(in_range, F.lit(False))).select(*TOTALS_KEY, "daily_total")
     fresh = recomputed.where(F.coalesce(in_range, F.lit(False))).select(*TOTALS_KEY, "daily_total")
     return kept.unionByName(fresh)
+
+
+# SQL cross-checks (DuckDB, over views named after the tables).
+_LAST_COPY = """QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC, source_file DESC, row_idx DESC) = 1"""
+_LATEST_SILVER = """QUALIFY row_number() OVER (
+  PARTITION BY customer_id, transaction_date ORDER BY written_at DESC, daily_total DESC NULLS LAST) = 1"""
+
+# Raw serving table after loading bronze (NULL IDs dropped).
+UPSERT_TRANSACTIONS_SQL = f"""
+WITH inc AS (
+  SELECT transaction_id, customer_id, amount, transaction_date, merchant FROM txn_bronze
+  WHERE transaction_id IS NOT NULL {_LAST_COPY}
+)
+SELECT * FROM inc
+UNION ALL
+SELECT transaction_id, customer_id, amount, transaction_date, merchant FROM served_txns s
+WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.transaction_id = s.transaction_id)
+"""
+
+# Serving totals after loading silver (NULL days dropped).
+UPSERT_TOTALS_SQL = f"""
+WITH inc AS (
+  SELECT customer_id, transaction_date, daily_total FROM silver_totals
+  WHERE transaction_date IS NOT NULL {_LATEST_SILVER}
+)
+SELECT * FROM inc
+UNION ALL
+SELECT customer_id, transaction_date, daily_total FROM served_totals s
+WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.customer_id = s.customer_id AND inc.transaction_date = s.transaction_date)
+"""
+
+# Served totals as stored.
+SERVED_TOTALS_SQL = "SELECT customer_id, transaction_date, daily_total FROM served_totals"
+
+# Lookups by exact ID.
+LOOKUP_SQL = """
+SELECT l.lookup_id, l.transaction_id, s.transaction_id IS NOT NULL AS found,
+  s.customer_id, s.amount, s.transaction_date, s.merchant
+FROM txn_lookups l LEFT JOIN served_txns s ON l.transaction_id = s.transaction_id
+"""
+
+# Requested customers' totals, newest first, within range and count.
+CUSTOMER_HISTORY_SQL = """
+SELECT request_id, rank, transaction_date, daily_total FROM (
+  SELECT r.request_id, r.last_n, t.transaction_date, t.daily_total,
+    row_number() OVER (PARTITION BY r.request_id ORDER BY t.transaction_date DESC) AS rank
+  FROM history_requests r JOIN served_totals t ON t.customer_id = r.customer_id
+  WHERE (r.start_date IS NULL OR t.transaction_date >= r.start_date)
+    AND (r.end_date IS NULL OR t.transaction_date <= r.end_date)
+) WHERE last_n IS NULL OR rank <= last_n
+"""
+
+# Seven newest days per customer.
+LATEST_DAYS_SQL = """
+SELECT customer_id, rank, transaction_date, daily_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date DESC) AS rank FROM served_totals
+) WHERE rank <= 7
+"""
+
+# Per-customer summary of served totals.
+SPEND_SUMMARY_SQL = """
+SELECT customer_id, count(*) AS n_days, round(sum(daily_total), 2) AS total_spend,
+  count(*) FILTER (WHERE daily_total IS NULL) AS null_days,
+  min(transaction_date) AS first_day, max(transaction_date) AS last_day
+FROM served_totals GROUP BY 1
+"""
+
+# What a silver load would do to each key.
+TOTALS_CHANGES_SQL = f"""
+WITH inc AS (
+  SELECT customer_id, transaction_date, daily_total FROM silver_totals
+  WHERE transaction_date IS NOT NULL {_LATEST_SILVER}
+)
+SELECT i.customer_id, i.transaction_date, s.daily_total AS old_total, i.daily_total AS new_total,
+  CASE WHEN s.customer_id IS NULL THEN 'insert'
+       WHEN s.daily_total IS NOT DISTINCT FROM i.daily_total THEN 'same' ELSE 'update' END AS change
+FROM inc i LEFT JOIN served_totals s
+  ON s.customer_id = i.customer_id AND s.transaction_date = i.transaction_date
+"""
+
+# What a raw load would do to each ID.
+TXN_CHANGES_SQL = f"""
+WITH inc AS (
+  SELECT *, count(*) OVER (PARTITION BY transaction_id) AS n_copies FROM txn_bronze
+  WHERE transaction_id IS NOT NULL {_LAST_COPY}
+)
+SELECT i.transaction_id,
+  CASE WHEN s.transaction_id IS NULL THEN 'insert'
+       WHEN i.customer_id IS NOT DISTINCT FROM s.customer_id AND i.amount IS NOT DISTINCT FROM s.amount
+        AND i.transaction_date IS NOT DISTINCT FROM s.transaction_date AND i.merchant IS NOT DISTINCT FROM s.merchant
+       THEN 'same' ELSE 'update' END AS change,
+  i.n_copies
+FROM inc i LEFT JOIN served_txns s ON i.transaction_id = s.transaction_id
+"""
+
+# Replay of every file as a load, with the last writer and write count.
+REPLAY_LOADS_SQL = f"""
+WITH inc AS (
+  SELECT transaction_id, customer_id, amount, transaction_date, merchant, source_file AS last_file,
+    count(*) OVER (PARTITION BY transaction_id) AS writes
+  FROM txn_bronze WHERE transaction_id IS NOT NULL {_LAST_COPY}
+)
+SELECT * FROM inc
+UNION ALL
+SELECT transaction_id, customer_id, amount, transaction_date, merchant, NULL, 0 FROM served_txns s
+WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.transaction_id = s.transaction_id)
+"""

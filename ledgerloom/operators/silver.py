@@ -43,3 +43,27 @@ def silver_rerun_conflicts(silver: DataFrame) -> DataFrame:
 def stamp_run(totals: DataFrame) -> DataFrame:
     """Totals of one run with the run's commit time as written_at (wall clock, no zone)."""
     return totals.select(*TOTALS_KEY, "daily_total", F.localtimestamp().alias("written_at"))
+
+
+# SQL cross-checks (DuckDB, over a view named silver_totals).
+_LATEST = """QUALIFY row_number() OVER (
+  PARTITION BY customer_id, transaction_date ORDER BY written_at DESC, daily_total DESC NULLS LAST) = 1"""
+
+# Latest total per key.
+COMPACT_SILVER_SQL = f"""
+SELECT customer_id, transaction_date, daily_total, written_at FROM silver_totals {_LATEST}
+"""
+
+# Latest total per key as of 2024-12-01.
+SILVER_AS_OF_SQL = f"""
+SELECT customer_id, transaction_date, daily_total, written_at FROM silver_totals
+WHERE written_at <= TIMESTAMP '2024-12-01 00:00:00' {_LATEST}
+"""
+
+# Keys held with different totals.
+RERUN_CONFLICTS_SQL = """
+SELECT customer_id, transaction_date, count(*) AS n_rows, count(DISTINCT daily_total) AS n_values,
+  min(daily_total) AS min_total, max(daily_total) AS max_total,
+  min(written_at) AS first_written, max(written_at) AS last_written
+FROM silver_totals GROUP BY 1, 2 HAVING count(DISTINCT daily_total) >= 2
+"""

@@ -12,25 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import round_money
-from ledgerloom.functions.dates import parse_mixed_date
-from ledgerloom.operators.cleaning import clean_transactions, is_valid
-
-# The flagship as SQL over a table named txn_bronze: the first-arriving copy of
-# each ID survives, then invalid rows go, then amounts are summed per customer and day.
-DAILY_TOTALS_SQL = r"""
-WITH kept AS (
-  SELECT * FROM txn_bronze
-  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, source_file, row_idx) = 1
-), clean AS (
-  SELECT customer_id, amount, coalesce(
-    try_strptime(nullif(regexp_extract(transaction_date, '^\s*(\d{4}-\d{1,2}-\d{1,2})', 1), ''), '%Y-%m-%d'),
-    try_strptime(nullif(regexp_extract(transaction_date, '^\s*(\d{1,2}/\d{1,2}/\d{4})', 1), ''), '%d/%m/%Y')
-  )::DATE AS day
-  FROM kept WHERE amount > 0 AND customer_id IS NOT NULL
-)
-SELECT customer_id, day AS transaction_date, round(sum(amount), 2) AS daily_total
-FROM clean GROUP BY 1, 2
-"""
+from ledgerloom.functions.dates import day_sql, parse_mixed_date
+from ledgerloom.operators.cleaning import FIRST_COPY_CTE, clean_transactions, is_valid
+
 
 
 def sum_daily(clean: DataFrame) -> DataFrame:
@@ -120,3 +104,66 @@ def survivor_sensitivity(bronze: DataFrame) -> DataFrame:
     return totals.where(
         (F.col("_n_first") == 0) | (F.col("_n_last") == 0) | ~F.col("first_total").eqNullSafe(F.col("last_total"))
     ).select("customer_id", "transaction_date", "first_total", "last_total")
+
+
+# SQL cross-checks (DuckDB, over a view named txn_bronze).
+_DAY = day_sql("transaction_date")
+_CLEAN_CTE = f"""{FIRST_COPY_CTE}, clean AS (
+  SELECT transaction_id, customer_id, amount, {_DAY} AS transaction_date, merchant
+  FROM kept WHERE amount > 0 AND customer_id IS NOT NULL
+)"""
+
+# The flagship: first copy per ID survives, invalid rows go, amounts summed per customer and day.
+DAILY_TOTALS_SQL = f"""
+WITH {_CLEAN_CTE}
+SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total
+FROM clean GROUP BY 1, 2
+"""
+
+# Customers, transactions and total per day.
+DAILY_OVERVIEW_SQL = f"""
+WITH {_CLEAN_CTE}
+SELECT transaction_date, count(DISTINCT customer_id) AS n_customers, count(*) AS n_transactions,
+  round(sum(amount), 2) AS total_amount
+FROM clean GROUP BY 1
+"""
+
+# Top three totals per day.
+TOP_CUSTOMERS_SQL = f"""
+WITH {_CLEAN_CTE}, totals AS (
+  SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total FROM clean GROUP BY 1, 2
+)
+SELECT transaction_date, rank, customer_id, daily_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_date ORDER BY daily_total DESC, customer_id) AS rank
+  FROM totals WHERE transaction_date IS NOT NULL AND NOT isnan(daily_total)
+) WHERE rank <= 3
+"""
+
+# Totals that differ between first-copy and last-copy survivors.
+SURVIVOR_SENSITIVITY_SQL = f"""
+WITH ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, source_file, row_idx) AS rn_first,
+    row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC, source_file DESC, row_idx DESC) AS rn_last
+  FROM txn_bronze
+), t AS (
+  SELECT customer_id, {_DAY} AS transaction_date,
+    round(sum(amount) FILTER (WHERE rn_first = 1), 2) AS first_total,
+    round(sum(amount) FILTER (WHERE rn_last = 1), 2) AS last_total
+  FROM ranked
+  WHERE (rn_first = 1 OR rn_last = 1) AND amount > 0 AND customer_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT * FROM t WHERE first_total IS DISTINCT FROM last_total
+"""
+
+# Serving totals with the days of November 2024 replaced by totals recomputed from bronze.
+BACKFILL_RANGE_SQL = f"""
+WITH {_CLEAN_CTE}, totals AS (
+  SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total FROM clean GROUP BY 1, 2
+)
+SELECT customer_id, transaction_date, daily_total FROM served_totals
+WHERE NOT coalesce(transaction_date BETWEEN DATE '2024-11-01' AND DATE '2024-11-30', false)
+UNION ALL
+SELECT * FROM totals WHERE transaction_date BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'
+"""

@@ -161,3 +161,13 @@ def read_landing_folder(spark: SparkSession, folder: str, *, batch_column: str |
         )
         .select(*BRONZE_COLUMNS)
     )
+
+
+# SQL cross-check (DuckDB): what the exported files must read back as; an
+# empty text cannot be told from NULL in a CSV file.
+EXPORTED_ROWS_SQL = """
+SELECT DISTINCT source_file, row_idx, nullif(transaction_id, '') AS transaction_id,
+  nullif(customer_id, '') AS customer_id, amount, nullif(transaction_date, '') AS transaction_date,
+  nullif(merchant, '') AS merchant
+FROM txn_bronze
+"""
