@@ -41,15 +41,15 @@ def upsert(
 ) -> DataFrame:
     """Stored rows after applying ``incoming`` in ``order``: the last incoming row per key wins outright."""
     keys, values, order = list(keys), list(values), list(order)
+    types = {c: incoming.schema[c].dataType for c in order}
     cur = current.select(
-        *keys, F.struct(F.lit(0).alias("_prio"), *[F.lit(None).alias(f"_o{i}") for i in range(len(order))],
+        *keys, F.struct(F.lit(0).alias("_prio"), *[F.lit(None).cast(types[c]).alias(f"_o{i}") for i, c in enumerate(order)],
                         *values).alias("_r")
     )
     inc = incoming.select(
         *keys, F.struct(F.lit(1).alias("_prio"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                         *values).alias("_r")
     )
-    cur = cur.select(*keys, F.col("_r").cast(inc.schema["_r"].dataType).alias("_r"))
     return cur.unionByName(inc).groupBy(*keys).agg(F.max("_r").alias("_r")).select(
         *keys, *[F.col(f"_r.{v}").alias(v) for v in values]
     )
@@ -170,9 +170,10 @@ def replay_loads(served: DataFrame, bronze: DataFrame) -> DataFrame:
     """
     keyed = bronze.where(F.col("transaction_id").isNotNull())
     order = ARRIVAL_COLUMNS
+    types = {c: bronze.schema[c].dataType for c in order}
     cur = served.select(
         "transaction_id",
-        F.struct(F.lit(0).alias("_prio"), *[F.lit(None).alias(f"_o{i}") for i in range(len(order))],
+        F.struct(F.lit(0).alias("_prio"), *[F.lit(None).cast(types[c]).alias(f"_o{i}") for i, c in enumerate(order)],
                  *VALUE_COLUMNS).alias("_r"),
     )
     inc = keyed.select(
@@ -180,7 +181,6 @@ def replay_loads(served: DataFrame, bronze: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("_prio"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                  *VALUE_COLUMNS).alias("_r"),
     )
-    cur = cur.select("transaction_id", F.col("_r").cast(inc.schema["_r"].dataType).alias("_r"))
     agg = cur.unionByName(inc).groupBy("transaction_id").agg(
         F.max("_r").alias("_r"), F.count_if(F.col("_r._prio") == 1).alias("writes")
     )
