@@ -108,21 +108,21 @@ def survivor_sensitivity(bronze: DataFrame) -> DataFrame:
 
 # SQL cross-checks (DuckDB, over a view named txn_bronze).
 _DAY = day_sql("transaction_date")
-_CLEAN_CTE = f"""{FIRST_COPY_CTE}, clean AS (
+CLEAN_CTE = f"""{FIRST_COPY_CTE}, clean AS (
   SELECT transaction_id, customer_id, amount, {_DAY} AS transaction_date, merchant
   FROM kept WHERE amount > 0 AND customer_id IS NOT NULL
 )"""
 
 # The flagship: first copy per ID survives, invalid rows go, amounts summed per customer and day.
 DAILY_TOTALS_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEAN_CTE}
 SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total
 FROM clean GROUP BY 1, 2
 """
 
 # Customers, transactions and total per day.
 DAILY_OVERVIEW_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEAN_CTE}
 SELECT transaction_date, count(DISTINCT customer_id) AS n_customers, count(*) AS n_transactions,
   round(sum(amount), 2) AS total_amount
 FROM clean GROUP BY 1
@@ -130,7 +130,7 @@ FROM clean GROUP BY 1
 
 # Top three totals per day.
 TOP_CUSTOMERS_SQL = f"""
-WITH {_CLEAN_CTE}, totals AS (
+WITH {CLEAN_CTE}, totals AS (
   SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total FROM clean GROUP BY 1, 2
 )
 SELECT transaction_date, rank, customer_id, daily_total FROM (
@@ -159,7 +159,7 @@ SELECT * FROM t WHERE first_total IS DISTINCT FROM last_total
 
 # Serving totals with the days of November 2024 replaced by totals recomputed from bronze.
 BACKFILL_RANGE_SQL = f"""
-WITH {_CLEAN_CTE}, totals AS (
+WITH {CLEAN_CTE}, totals AS (
   SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total FROM clean GROUP BY 1, 2
 )
 SELECT customer_id, transaction_date, daily_total FROM served_totals

@@ -27,6 +27,7 @@ from ledgerloom.operators.arrival import pick_by_arrival
 from ledgerloom.operators.cleaning import is_valid
 from ledgerloom.operators.serving import upsert
 from ledgerloom.schemas import ARRIVAL_COLUMNS, BRONZE_SCHEMA, RAW_COLUMNS, TOTALS_COLUMNS, TOTALS_KEY, VALUE_COLUMNS
+from ledgerloom.operators.totals import CLEAN_CTE
 from ledgerloom.streaming.epochs import read_epochs, write_epoch
 
 log = logging.getLogger("ledgerloom")
@@ -129,3 +130,16 @@ class DailyTotalsStream:
             return self.served_totals
         updates = updates.where(F.col("transaction_date").isNotNull())
         return upsert(self.served_totals, updates, TOTALS_KEY, ["daily_total"], ["epoch"]).select(*TOTALS_COLUMNS)
+
+
+# SQL cross-check (DuckDB): serving totals after all raw rows have streamed in.
+STREAMED_TOTALS_SQL = f"""
+WITH {CLEAN_CTE}, fresh AS (
+  SELECT customer_id, transaction_date, round(sum(amount), 2) AS daily_total
+  FROM clean WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT customer_id, transaction_date, daily_total FROM served_totals s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.customer_id = s.customer_id AND f.transaction_date = s.transaction_date)
+"""
