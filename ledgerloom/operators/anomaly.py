@@ -20,7 +20,7 @@ from ledgerloom.operators.cleaning import clean_transactions
 
 def fit_spending(bronze: DataFrame, min_rows: int = 5, accuracy: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Per-customer and overall quartiles of log10 amount over clean rows."""
-    clean = clean_transactions(bronze).where(~F.isnan("amount")).select(
+    clean = clean_transactions(bronze, values=("customer_id", "amount")).where(~F.isnan("amount")).select(
         "customer_id", F.log10("amount").alias("_log")
     )
     q = F.percentile_approx("_log", [0.25, 0.5, 0.75], accuracy)

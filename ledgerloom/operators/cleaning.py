@@ -32,25 +32,32 @@ def is_valid(amount: str = "amount", customer: str = "customer_id") -> Column:
     return positive_amount(amount) & customer_present(customer)
 
 
-def surviving_rows(bronze: DataFrame, *, last: bool = False) -> DataFrame:
-    """The copy of each ID that survives deduplication, before any filter."""
-    cols = ["transaction_id", *ARRIVAL_COLUMNS, "customer_id", "amount", "transaction_date", "merchant"]
+ALL_VALUES = ("customer_id", "amount", "transaction_date", "merchant")
+
+
+def surviving_rows(bronze: DataFrame, *, last: bool = False, values=ALL_VALUES) -> DataFrame:
+    """The copy of each ID that survives deduplication, before any filter.
+
+    Only ``values`` travel through the shuffle: fields packed into the
+    aggregate's struct cannot be pruned by the optimizer, so callers name
+    the columns they use.
+    """
+    cols = ["transaction_id", *ARRIVAL_COLUMNS, *values]
     return pick_by_arrival(bronze.select(*cols), last=last)
 
 
-def clean_transactions(bronze: DataFrame, *, last: bool = False) -> DataFrame:
+def clean_transactions(bronze: DataFrame, *, last: bool = False, values=ALL_VALUES) -> DataFrame:
     """Dedup by first (or last) arrival, keep valid rows, parse the day; other columns unchanged."""
-    return (
-        surviving_rows(bronze, last=last)
-        .where(is_valid())
-        .select(
-            "transaction_id",
-            "customer_id",
-            "amount",
-            parse_mixed_date("transaction_date").alias("transaction_date"),
-            "merchant",
-        )
-    )
+    values = list(values)
+    for needed in ("customer_id", "amount"):
+        if needed not in values:
+            values.append(needed)
+    out = [
+        parse_mixed_date("transaction_date").alias("transaction_date") if c == "transaction_date" else F.col(c)
+        for c in ["transaction_id", *ALL_VALUES]
+        if c == "transaction_id" or c in values
+    ]
+    return surviving_rows(bronze, last=last, values=values).where(is_valid()).select(*out)
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:

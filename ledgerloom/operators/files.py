@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.files import file_created_at
 from ledgerloom.operators.sequence import number_rows
+from ledgerloom.session import durable
 
 LATE_AFTER_SECONDS = 3600
 
@@ -39,7 +40,8 @@ def _delay_micros(created: str, landed: str):
 
 def late_landed_files(bronze: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Files that landed more than ``late_after_seconds`` after creation, their delay and overtakers."""
-    files = landed_files(bronze).where(F.col("created_at").isNotNull())
+    # One row per file, materialized once: every rank below reads it, not bronze.
+    files = durable(landed_files(bronze).where(F.col("created_at").isNotNull()))
     late_cond = _delay_micros("created_at", "landed_at") > late_after_seconds * 1_000_000
     total = files.count()
 

@@ -17,7 +17,9 @@ from ledgerloom.operators.faults import uniform_draw
 
 def approx_distinct_customers_per_day(bronze: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct paying customers per (non-NULL) day."""
-    clean = clean_transactions(bronze).where(F.col("transaction_date").isNotNull())
+    clean = clean_transactions(bronze, values=("customer_id", "amount", "transaction_date")).where(
+        F.col("transaction_date").isNotNull()
+    )
     return clean.groupBy("transaction_date").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )
@@ -25,7 +27,7 @@ def approx_distinct_customers_per_day(bronze: DataFrame, rsd: float = 0.02) -> D
 
 def approx_amount_quantiles(bronze: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of clean numeric amounts per merchant text."""
-    clean = clean_transactions(bronze).where(~F.isnan("amount"))
+    clean = clean_transactions(bronze, values=("customer_id", "amount", "merchant")).where(~F.isnan("amount"))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return clean.groupBy("merchant").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q")).select(
         "merchant", "n_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")

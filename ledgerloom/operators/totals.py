@@ -17,6 +17,10 @@ from ledgerloom.operators.cleaning import FIRST_COPY_CTE, clean_transactions, is
 
 
 
+# The columns the day-level reports use; merchant is not carried through the dedup.
+DAY_VALUES = ("customer_id", "amount", "transaction_date")
+
+
 def sum_daily(clean: DataFrame) -> DataFrame:
     """Sum clean amounts per (customer, day), rounded half-up to cents; a NULL day is a group."""
     return clean.groupBy("customer_id", "transaction_date").agg(round_money(F.sum("amount")).alias("daily_total"))
@@ -24,12 +28,12 @@ def sum_daily(clean: DataFrame) -> DataFrame:
 
 def daily_totals(bronze: DataFrame, *, last: bool = False) -> DataFrame:
     """Dedup by arrival, drop invalid rows, parse the day and sum per customer and day."""
-    return sum_daily(clean_transactions(bronze, last=last))
+    return sum_daily(clean_transactions(bronze, last=last, values=DAY_VALUES))
 
 
 def daily_overview(bronze: DataFrame) -> DataFrame:
     """Per day: distinct paying customers, clean transactions and their total."""
-    clean = clean_transactions(bronze)
+    clean = clean_transactions(bronze, values=DAY_VALUES)
     # Distinct customers per day without a distinct-aggregate expansion of the
     # whole input: pre-aggregate to (day, customer) first, then count.
     per_customer = clean.groupBy("transaction_date", "customer_id").agg(
@@ -59,7 +63,7 @@ def top_customers_per_day(totals: DataFrame, k: int = 3) -> DataFrame:
 
 def nan_poisoned_totals(bronze: DataFrame) -> DataFrame:
     """(customer, day) groups whose total is NaN because a NaN amount passed the filter."""
-    clean = clean_transactions(bronze)
+    clean = clean_transactions(bronze, values=DAY_VALUES)
     is_nan = F.isnan("amount")
     return (
         clean.groupBy("customer_id", "transaction_date")

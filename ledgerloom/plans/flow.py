@@ -27,7 +27,7 @@ from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals
 from ledgerloom.schemas import TOTALS_COLUMNS
 from ledgerloom.sources.landing import parse_landing_lines
-from ledgerloom.sources.tables import try_read_table
+from pyspark.errors import AnalysisException
 
 log = logging.getLogger("ledgerloom")
 
@@ -73,6 +73,7 @@ class BatchFlow:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.silver_mode = silver_mode
+        self._done: dict[str, StageRecord] = {}
 
     # Journal.
     def _journal_dir(self) -> str:
@@ -80,23 +81,30 @@ class BatchFlow:
 
     def finished(self) -> dict[str, StageRecord]:
         """Stages recorded as finished, read from the journal."""
-        df = try_read_table(self.spark, self._journal_dir(), "json")
-        if df is None:
-            return {}
+        try:
+            df = self.spark.read.schema(_JOURNAL_SCHEMA).json(f"{self._journal_dir()}/*")
+            rows = df.collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return {}
+            raise
         out = {}
-        for r in df.collect():
+        for r in rows:
             out[r["stage"]] = StageRecord(r["stage"], list(r["folders"]), int(r["rows"]), json.loads(r["counts"] or "{}"))
         return out
 
     def _record(self, rec: StageRecord) -> None:
         row = [(rec.stage, rec.folders, rec.rows, json.dumps(rec.counts))]
         entry = self.spark.createDataFrame(row, _JOURNAL_SCHEMA).coalesce(1)
-        entry.write.mode("overwrite").json(f"{self._journal_dir()}/stage={rec.stage}")
+        entry.write.mode("overwrite").json(f"{self._journal_dir()}/{rec.stage}")
+        self._done[rec.stage] = rec
         log.info("stage %s finished: %d rows (%s)", rec.stage, rec.rows, rec.counts)
 
     def table(self, stage: str) -> DataFrame:
         """The committed table of a finished stage."""
-        rec = self.finished().get(stage)
+        if stage not in self._done:
+            self._done = self.finished()
+        rec = self._done.get(stage)
         if rec is None:
             raise KeyError(f"stage {stage} has not finished")
         return self.spark.read.format(self.fmt).load(rec.folders)
@@ -158,6 +166,7 @@ class BatchFlow:
             "totals_serving": self._totals_serving,
         }
         done = self.finished()
+        self._done = dict(done)
         for stage in STAGES:
             if stage not in done:
                 try:
@@ -177,7 +186,7 @@ class BatchFlow:
 
     def stage_counts(self) -> DataFrame:
         """Rows each stage handled: bronze rows, raw rows sent, totals written, totals sent."""
-        done = self.finished()
+        done = self._done or self.finished()
         rows = [
             ("bronze", done["bronze"].rows),
             ("raw_served", done["raw_serving"].rows),
