@@ -36,9 +36,14 @@ def fit_spending(bronze: DataFrame, min_rows: int = 5, accuracy: int = 1000) ->
     return per_customer, overall
 
 
-def score_amounts(bronze: DataFrame, fence: float = 2.0, min_rows: int = 5) -> DataFrame:
-    """Every distinct raw row with its customer's typical amount, a log-ratio score and an anomaly flag."""
-    per_customer, overall = fit_spending(bronze, min_rows)
+def score_amounts(
+    bronze: DataFrame, fence: float = 2.0, min_rows: int = 5, history: DataFrame | None = None
+) -> DataFrame:
+    """Every distinct raw row with its customer's typical amount, a log-ratio score and an anomaly flag.
+
+    The model is fitted on ``history`` (by default the scored rows themselves).
+    """
+    per_customer, overall = fit_spending(bronze if history is None else history, min_rows)
     g = overall.first()
     g25, g50, g75 = (g["g25"], g["g50"], g["g75"]) if g is not None else (None, None, None)
     rows = bronze.dropDuplicates(["source_file", "row_idx"]).select(
