@@ -26,7 +26,7 @@ from ledgerloom.operators.serving import clustered_layout, upsert_totals, upsert
 from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals
 from ledgerloom.schemas import TOTALS_COLUMNS
-from ledgerloom.sources.landing import parse_landing_lines
+from ledgerloom.sources.landing import parse_landing_lines, read_landing_folder
 from pyspark.errors import AnalysisException
 
 log = logging.getLogger("ledgerloom")
@@ -64,15 +64,30 @@ class StageRecord:
 
 
 class BatchFlow:
-    """Runs the four stages of the batch flow under ``root``, resuming from its journal."""
-
-    def __init__(self, spark: SparkSession, root: str, *, fmt: str = "parquet", silver_mode: str = "overwrite"):
+    """Runs the four stages of the batch flow under ``root``, resuming from its journal.
+
+    Inputs: ``landing_lines`` (a DataFrame of landing lines) or ``landing_folder``
+    (a path of landing CSV files), ``served_txns`` and ``served_totals``.  With
+    ``silver_mode="append"`` silver is ``base_silver`` (folders of earlier runs)
+    plus this run's totals; by default it is this run's totals alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        fmt: str = "parquet",
+        silver_mode: str = "overwrite",
+        base_silver: list[str] | None = None,
+    ):
         if silver_mode not in ("overwrite", "append"):
             raise ValueError("silver_mode must be 'overwrite' or 'append'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.silver_mode = silver_mode
+        self.base_silver = list(base_silver or [])
         self._done: dict[str, StageRecord] = {}
 
     # Journal.
@@ -120,8 +135,12 @@ class BatchFlow:
         return folder, int(obs.get["rows"]), counts
 
     # Stages.
-    def _bronze(self, inputs: dict[str, DataFrame]) -> StageRecord:
-        folder, rows, _ = self._write(parse_landing_lines(inputs["landing_lines"]), "bronze")
+    def _bronze(self, inputs: dict) -> StageRecord:
+        if "landing_folder" in inputs:
+            raw = read_landing_folder(self.spark, inputs["landing_folder"])
+        else:
+            raw = parse_landing_lines(inputs["landing_lines"])
+        folder, rows, _ = self._write(raw, "bronze")
         return StageRecord("bronze", [folder], rows, {"rows_written": rows})
 
     def _raw_serving(self, inputs: dict[str, DataFrame]) -> StageRecord:
@@ -141,8 +160,7 @@ class BatchFlow:
         folder, rows, _ = self._write(totals, "silver")
         folders = [folder]
         if self.silver_mode == "append":
-            prior = inputs.get("silver_folders") or []
-            folders = list(prior) + folders
+            folders = self.base_silver + folders
         return StageRecord("silver", folders, rows, {"totals_written": rows})
 
     def _totals_serving(self, inputs: dict[str, DataFrame]) -> StageRecord:

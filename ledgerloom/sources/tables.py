@@ -93,3 +93,26 @@ def append_checked(df: DataFrame, path: str, expected: StructType, *, fmt: str =
     existing = try_read_table(df.sparkSession, path, fmt)
     check_schema(df, existing.schema if existing is not None else expected)
     return write_table(df, path, mode="append", fmt=fmt, stage=stage)
+
+
+# Serving tables as catalog DDL: the raw table keyed on transaction_id and the
+# totals table keyed on (customer_id, transaction_date).  Keys are enforced by
+# the upsert operators, not by the storage format.
+SERVING_TABLES_DDL = {
+    "customer_transactions": (
+        "transaction_id STRING, customer_id STRING, amount DOUBLE, transaction_date STRING, merchant STRING"
+    ),
+    "daily_customer_totals": "customer_id STRING, transaction_date DATE, daily_total DOUBLE",
+}
+
+
+def create_serving_tables(spark: SparkSession, namespace: str = "dev", location: str | None = None,
+                          fmt: str = "parquet") -> list[str]:
+    """Declare the serving namespace and both serving tables; repeating it changes nothing."""
+    where = f" LOCATION '{location.rstrip('/')}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+    names = []
+    for table, columns in SERVING_TABLES_DDL.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({columns}) USING {fmt}")
+        names.append(f"{namespace}.{table}")
+    return names

@@ -114,3 +114,30 @@ def test_append_to_silver_keeps_rows_and_checks_schema(spark, sf001, tmp_path):
     with pytest.raises(SchemaMismatch):
         append_checked(bad, target, SILVER_SCHEMA)
     assert spark.read.parquet(target).count() == 1
+
+
+def test_flow_from_landing_files_and_silver_append(spark, sf0001, tmp_path):
+    from ledgerloom.sources.landing import write_landing_batches
+    from ledgerloom.sources.tables import create_serving_tables, read_table, table_path
+
+    bronze = read_table(spark, table_path(sf0001, "txn_bronze"))
+    folder = str(tmp_path / "landing")
+    write_landing_batches(bronze, folder)
+    inputs = {
+        "landing_folder": folder,
+        "served_txns": read_table(spark, table_path(sf0001, "served_txns")).select(
+            "transaction_id", "customer_id", "amount", "transaction_date", "merchant"),
+        "served_totals": read_table(spark, table_path(sf0001, "served_totals")).select(
+            "customer_id", "transaction_date", "daily_total"),
+    }
+    first = BatchFlow(spark, str(tmp_path / "run1"))
+    done = first.run(inputs)
+    assert done["bronze"].rows == bronze.dropDuplicates(["source_file", "row_idx"]).count()
+    second = BatchFlow(spark, str(tmp_path / "run2"), silver_mode="append", base_silver=done["silver"].folders)
+    done2 = second.run(inputs)
+    assert second.table("silver").count() == 2 * done["silver"].rows
+    assert done2["totals_serving"].counts["keys_stored"] == done["totals_serving"].counts["keys_stored"]
+
+    names = create_serving_tables(spark, "ledger_test", str(tmp_path / "warehouse"))
+    assert create_serving_tables(spark, "ledger_test", str(tmp_path / "warehouse")) == names
+    assert spark.table(names[1]).columns == ["customer_id", "transaction_date", "daily_total"]
