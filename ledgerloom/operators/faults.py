@@ -23,8 +23,8 @@ def batch_index(event_id: str = "event_id", batch_rows: int = BATCH_ROWS) -> Col
     return F.pmod(F.col(event_id), F.lit(batch_rows))
 
 
-def _hit(every: int, *, skip_first: bool = False) -> Column:
-    i = batch_index()
+def _hit(every: int, *, skip_first: bool = False, index: Column | None = None) -> Column:
+    i = batch_index() if index is None else index
     hit = F.pmod(i, F.lit(every)) == 0
     return hit & (i > 0) if skip_first else hit
 
@@ -40,19 +40,22 @@ def cents(value: str = "value") -> Column:
     return F.col(value).cast("decimal(18,2)")
 
 
-def negative_amounts(every: int = 75, amount: Column | None = None) -> Column:
+def negative_amounts(every: int = 75, amount: Column | None = None, index: Column | None = None) -> Column:
     amount = cents() if amount is None else amount
-    return F.when(_hit(every), -amount).otherwise(amount)
+    return F.when(_hit(every, index=index), -amount).otherwise(amount)
 
 
-def outlier_amounts(every: int = 90, factor: int = 1000, amount: Column | None = None) -> Column:
+def outlier_amounts(
+    every: int = 90, factor: int = 1000, amount: Column | None = None, index: Column | None = None
+) -> Column:
     amount = cents() if amount is None else amount
-    return F.when(_hit(every), amount * F.lit(factor)).otherwise(amount)
+    return F.when(_hit(every, index=index), amount * F.lit(factor)).otherwise(amount)
 
 
-def null_customers(every: int = 30) -> Column:
-    customer = F.concat(F.lit("C"), (F.lit(10000) + F.col("user_id")).cast("string"))
-    return F.when(~_hit(every), customer)
+def null_customers(every: int = 30, customer: Column | None = None, index: Column | None = None) -> Column:
+    if customer is None:
+        customer = F.concat(F.lit("C"), (F.lit(10000) + F.col("user_id")).cast("string"))
+    return F.when(~_hit(every, index=index), customer)
 
 
 def _two(c: Column) -> Column:
@@ -77,8 +80,8 @@ def slash_time_text(ts: str = "ts") -> Column:
     )
 
 
-def mixed_timestamps(every: int = 60) -> Column:
-    return F.when(_hit(every), slash_time_text()).otherwise(iso_time_text())
+def mixed_timestamps(every: int = 60, ts: str = "ts", index: Column | None = None) -> Column:
+    return F.when(_hit(every, index=index), slash_time_text(ts)).otherwise(iso_time_text(ts))
 
 
 def periodic_invalid_merchants(every: int = 40) -> Column:
@@ -92,15 +95,25 @@ def uniform_draw(seed: int, *cols: Column) -> Column:
     return F.abs(h % F.lit(1 << 52)).cast("double") / float(1 << 52)
 
 
-def pooled_invalid_merchants(every: int = 40, seed: int = 42) -> Column:
+def pooled_invalid_merchants(
+    every: int = 40,
+    seed: int = 42,
+    *,
+    index: Column | None = None,
+    row_key: Column | None = None,
+    merchant: Column | None = None,
+) -> Column:
     """The generator's behaviour: the draw pool gains one sentinel every ``every`` rows of a batch.
 
     With ``k = i div every + 1`` sentinels among ``5 + k`` entries, a row
     gets the sentinel with probability ``k / (5 + k)``.
     """
-    k = F.floor(batch_index() / every) + 1
+    i = batch_index() if index is None else index
+    k = F.floor(i / every) + 1
     p = k / (k + KNOWN_MERCHANT_COUNT)
-    return F.when(uniform_draw(seed, F.col("event_id")) < p, F.lit(INVALID_MERCHANT)).otherwise(F.upper("event_type"))
+    key = F.col("event_id") if row_key is None else row_key
+    other = F.upper("event_type") if merchant is None else merchant
+    return F.when(uniform_draw(seed, key) < p, F.lit(INVALID_MERCHANT)).otherwise(other)
 
 
 def dirty_bronze(events: DataFrame, *, null_every: int = 31) -> DataFrame:
