@@ -46,9 +46,7 @@ def score_amounts(
     per_customer, overall = fit_spending(bronze if history is None else history, min_rows)
     g = overall.first()
     g25, g50, g75 = (g["g25"], g["g50"], g["g75"]) if g is not None else (None, None, None)
-    rows = bronze.dropDuplicates(["source_file", "row_idx"]).select(
-        "source_file", "row_idx", "transaction_id", "customer_id", "amount"
-    )
+    rows = bronze.select("source_file", "row_idx", "transaction_id", "customer_id", "amount").distinct()
     scored = rows.join(per_customer, "customer_id", "left")
     q25 = F.coalesce("q25", F.lit(g25))
     q50 = F.coalesce("q50", F.lit(g50))

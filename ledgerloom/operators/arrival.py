@@ -52,9 +52,14 @@ def _bronze_order(bronze: DataFrame) -> list[str]:
     return lead + [c for c in bronze.columns if c not in lead]
 
 
-def distinct_rows(bronze: DataFrame, keys: Sequence[str] = ("source_file", "row_idx")) -> DataFrame:
-    """Drop identical copies of a raw row (rows equal in ``keys`` are copies)."""
-    return bronze.dropDuplicates(list(keys))
+def distinct_rows(bronze: DataFrame) -> DataFrame:
+    """Drop identical copies of a raw row.
+
+    Rows equal in (source_file, row_idx) are copies, identical in every
+    column, so a distinct over the selected columns keeps one of each; it
+    plans as a hash aggregate, where a keyed ``dropDuplicates`` would sort.
+    """
+    return bronze.distinct()
 
 
 def arrival_sequence(bronze: DataFrame) -> DataFrame:

@@ -10,21 +10,19 @@ bounded chunks spread over tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPY_CHUNK = 100_000
 
 
-def count_copies(df: DataFrame, keys: Sequence[str] = ("source_file", "row_idx"), name: str = "n_copies") -> DataFrame:
-    """One row per distinct ``keys`` with the other columns and the number of copies."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias(name)).select(
-        *df.columns, name
-    )
+def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
+    """One row per distinct row with the number of its copies.
+
+    Copies are identical in every column, so grouping on all columns counts
+    them with a hash aggregate (NULLs group together, NaN equals NaN).
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
 def expand_copies(df: DataFrame, count: str, chunk: int = COPY_CHUNK, index: str | None = None) -> DataFrame:

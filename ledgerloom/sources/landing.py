@@ -122,7 +122,7 @@ def write_landing_batches(bronze: DataFrame, folder: str) -> None:
     All rows of a batch go to one task, so a batch is never split over files.
     Files sit in a ``source_file=<name>`` sub-folder per batch.
     """
-    rows = bronze.dropDuplicates(["source_file", "row_idx"])
+    rows = bronze.select(*BRONZE_COLUMNS).distinct()
     out = (
         rows.repartition("source_file")
         .sortWithinPartitions("source_file", "row_idx")
