@@ -8,8 +8,9 @@ back from storage.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import serving
@@ -73,9 +74,11 @@ def load_raw_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool
     """Upsert all raw rows into the serving table keyed on transaction_id; NULL IDs dropped and counted."""
     target = scratch_path(spark, "served_txns")
     incoming, n_null = reject_null_keys(_t(spark, data_dir, "txn_bronze"), ["transaction_id"], drop=drop_null_keys)
-    log.info("raw serving: %d rows with a NULL transaction_id dropped", n_null)
+    sent = Observation(f"raw-rows-sent-{uuid.uuid4().hex[:8]}")
+    incoming = incoming.observe(sent, F.count(F.lit(1)).alias("rows"))
     table = upsert_transactions(_t(spark, data_dir, "served_txns"), incoming)
-    write_table(table, target, stage="raw_serving")
+    stored = write_table(table, target, stage="raw_serving")
+    log.info("raw serving: %d rows sent, %d NULL-ID rows dropped, %d keys stored", sent.get["rows"], n_null, stored)
     return read_table(spark, target).select(*RAW_COLUMNS)
 
 
@@ -83,9 +86,11 @@ def load_totals_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: b
     """Upsert silver into the serving totals keyed on (customer, day), stored clustered by customer."""
     target = scratch_path(spark, "served_totals")
     incoming, n_null = reject_null_keys(_t(spark, data_dir, "silver_totals"), TOTALS_KEY, drop=drop_null_keys)
-    log.info("totals serving: %d silver rows with a NULL day dropped", n_null)
+    sent = Observation(f"totals-rows-sent-{uuid.uuid4().hex[:8]}")
+    incoming = incoming.observe(sent, F.count(F.lit(1)).alias("rows"))
     table = clustered_layout(upsert_totals(_t(spark, data_dir, "served_totals"), incoming))
-    write_table(table, target, stage="totals_serving")
+    stored = write_table(table, target, stage="totals_serving")
+    log.info("totals serving: %d rows sent, %d NULL-day rows dropped, %d keys stored", sent.get["rows"], n_null, stored)
     return read_table(spark, target).select(*TOTALS_COLUMNS)
 
 

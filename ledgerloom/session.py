@@ -38,12 +38,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/ledgerloom/{name}-{uuid.uuid4().hex}"
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the shared folder and cut its lineage.
-
-    Unlike a local checkpoint this survives the loss of the executor that
-    computed it, and it freezes partition contents so that partition ids and
-    positions computed on ``df`` stay valid for every later reader.
+def durable(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialize ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, survives the loss of the
+    executors that computed it, and freezes values that depend on how rows
+    were partitioned (partition ids, positions) for every later reader.  It
+    computes ``df`` once, where an eager checkpoint computes it a second
+    time to write it, and later readers can prune its columns.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

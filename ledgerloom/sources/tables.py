@@ -9,6 +9,7 @@ fails and destroys the data, so new versions go to a new path.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -76,7 +77,7 @@ def write_table(
 ) -> int:
     """Write ``df`` to ``path`` and return the number of rows written, counted during the write."""
     _check_target(df, path)
-    obs = Observation(stage or "write")
+    obs = Observation(f"{stage or 'write'}-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.format(fmt).mode(mode)
     cols = list(partition_by)

@@ -141,3 +141,54 @@ def test_flow_from_landing_files_and_silver_append(spark, sf0001, tmp_path):
     names = create_serving_tables(spark, "ledger_test", str(tmp_path / "warehouse"))
     assert create_serving_tables(spark, "ledger_test", str(tmp_path / "warehouse")) == names
     assert spark.table(names[1]).columns == ["customer_id", "transaction_date", "daily_total"]
+
+
+def test_clustered_layout_files(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = loads.clustered_totals_layout(spark, sf001).withColumn("_file", F.input_file_name())
+    rows = out.collect()
+    files_per_customer = {}
+    for r in rows:
+        files_per_customer.setdefault(r["customer_id"], set()).add(r["_file"])
+    assert all(len(f) == 1 for f in files_per_customer.values())
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["_file"], []).append(r)
+    for file_rows in by_file.values():
+        keys = [(r["customer_id"], -r["transaction_date"].toordinal()) for r in file_rows]
+        assert keys == sorted(keys)
+    assert len(rows) == spark.read.parquet(f"{sf001}/served_totals.parquet").count()
+
+
+def test_export_writes_one_headed_file_per_batch(spark, sf0001, tmp_path):
+    import glob
+    import os
+
+    folder = str(tmp_path / "landing")
+    back = loads.export_landing_csv(spark, sf0001, folder)
+    batches = {r[0] for r in back.select("source_file").distinct().collect()}
+    for b in batches:
+        files = glob.glob(os.path.join(folder, f"source_file={b}", "*.csv"))
+        assert len(files) == 1
+        with open(files[0]) as fh:
+            assert fh.readline().rstrip("\n") == "transaction_id,customer_id,amount,timestamp,merchant"
+
+
+def test_failed_stage_raises(spark, sf0001, tmp_path):
+    from ledgerloom.plans.flow import StageFailed
+
+    inputs = loads._flow_inputs(spark, sf0001)
+    inputs["served_txns"] = inputs["served_txns"].withColumnRenamed("merchant", "shop")
+    flow = BatchFlow(spark, str(tmp_path / "flow"))
+    with pytest.raises(StageFailed):
+        flow.run(inputs)
+    assert set(flow.finished()) == {"bronze"}
+
+
+def test_quarantine_and_clean_add_up(spark, sf001):
+    from ledgerloom.operators.cleaning import clean_transactions
+    from ledgerloom.sources.tables import read_table, table_path
+
+    bronze = read_table(spark, table_path(sf001, "txn_bronze"))
+    assert loads.quarantine_rejected_rows(spark, sf001).count() + clean_transactions(bronze).count() == bronze.count()
