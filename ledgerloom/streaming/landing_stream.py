@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.schemas import BRONZE_COLUMNS, LANDING_LINE_SCHEMA
+from ledgerloom.session import durable
 from ledgerloom.sources.landing import parse_landing_lines
 from ledgerloom.streaming.epochs import read_epochs, write_epoch
 
@@ -35,6 +36,8 @@ class LandingToBronze:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = bronze.select(*BRONZE_COLUMNS)
+        # Files bronze held when the stream was set up: one row per file, computed once.
+        self.known_files = durable(bronze.select(F.col("source_file").alias("file_name")).distinct(), "known_files")
 
     def appended(self, before: int | None = None) -> DataFrame | None:
         df = read_epochs(self.spark, self.root, "bronze_new", before)
@@ -46,12 +49,10 @@ class LandingToBronze:
         return self.bronze if new is None else self.bronze.unionByName(new)
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
-        known = self.bronze.select("source_file")
+        fresh = batch.join(self.known_files, "file_name", "left_anti")
         earlier = self.appended(before=epoch)
         if earlier is not None:
-            known = known.unionByName(earlier.select("source_file"))
-        known = known.distinct().withColumnRenamed("source_file", "file_name")
-        fresh = batch.join(known, "file_name", "left_anti")
+            fresh = fresh.join(earlier.select(F.col("source_file").alias("file_name")).distinct(), "file_name", "left_anti")
         rows = parse_landing_lines(fresh)
         write_epoch(rows, self.root, "bronze_new", epoch)
         log.info("landing stream: batch %d written", epoch)

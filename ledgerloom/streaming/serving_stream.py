@@ -6,11 +6,10 @@ greatest arrival key winning, so replaying or reordering batches cannot
 change it.  NULL-ID rows are dropped and counted.
 
 Daily totals: a transaction counts once, with its first-arriving copy, and
-a later copy never replaces it.  Each batch keeps the IDs not seen before
-(first copy within the batch) and logs their valid amounts as per-key deltas.
-Totals are sums of kept rows, which never change, so a key's total is the
-sum of its deltas: late rows simply add to old days, with no watermark and
-nothing dropped.  Each batch also logs the new totals of the keys it touched.
+a later copy never replaces it.  Totals are sums of kept rows, which never
+change, so a running sum per key is exact: late rows simply add to old
+days, with no watermark and nothing dropped.  Each batch logs the new
+totals of the keys it touched.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerloom.functions.dates import parse_mixed_date
 from ledgerloom.functions.money import round_money
@@ -83,45 +83,75 @@ class RawServingStream:
         return upsert(self.served, log_rows, ["transaction_id"], VALUE_COLUMNS, ARRIVAL_COLUMNS).select(*RAW_COLUMNS)
 
 
+_FIRST_COPY_COLUMNS = ["transaction_id", *ARRIVAL_COLUMNS, "customer_id", "amount", "transaction_date"]
+# amount travels as text: pandas would turn a NaN amount into NULL on the way back.
+_FIRST_COPY_SCHEMA = "transaction_id string, customer_id string, amount string, transaction_date string"
+
+
+def _first_copy(key, batches, state):
+    """Emit an ID's first-arriving row the first time the ID is seen; later copies emit nothing.
+
+    Runs once per ID and micro-batch with that batch's rows of the ID; the
+    state only records that the ID has been seen.  Rows are scanned chunk
+    by chunk, so a hot ID is never gathered into one frame.
+    """
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        head = pdf.sort_values(ARRIVAL_COLUMNS, kind="stable").iloc[[0]]
+        if best is None or tuple(head.iloc[0][ARRIVAL_COLUMNS]) < tuple(best.iloc[0][ARRIVAL_COLUMNS]):
+            best = head
+    if best is not None:
+        state.update((True,))
+        yield best[["transaction_id", "customer_id", "amount", "transaction_date"]]
+
+
 class DailyTotalsStream:
-    """Keeps serving daily totals current from streamed raw rows."""
+    """Keeps serving daily totals current from streamed raw rows.
+
+    First-arrival deduplication keeps one bit of state per ID in Spark's
+    state store (``applyInPandasWithState``), and the totals are a streaming
+    sum per (customer, day) in update mode: every micro-batch costs work in
+    proportion to its own rows, however long the stream has run.
+    """
 
     def __init__(self, spark: SparkSession, root: str, served_totals: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.served_totals = served_totals.select(*TOTALS_COLUMNS)
 
-    def _handle(self, batch: DataFrame, epoch: int) -> None:
-        first = pick_by_arrival(batch.select("transaction_id", *ARRIVAL_COLUMNS, "customer_id", "amount", "transaction_date"))
-        seen = read_epochs(self.spark, self.root, "kept_ids", before=epoch)
-        if seen is not None:
-            seen = seen.select("transaction_id")
-            first = first.join(seen, first["transaction_id"].eqNullSafe(seen["transaction_id"]), "left_anti")
-        first = first.persist()
-        write_epoch(first.select("transaction_id"), self.root, "kept_ids", epoch)
-        deltas = (
-            first.where(is_valid())
-            .withColumn("transaction_date", parse_mixed_date("transaction_date"))
-            .groupBy(*TOTALS_KEY)
-            .agg(F.sum("amount").alias("amount_sum"))
-        )
-        write_epoch(deltas, self.root, "deltas", epoch)
-        touched = read_epochs(self.spark, self.root, "deltas").where(F.col("epoch") == epoch).select(*TOTALS_KEY)
-        history = read_epochs(self.spark, self.root, "deltas", before=epoch + 1)
-        key = (history["customer_id"] == touched["customer_id"]) & history["transaction_date"].eqNullSafe(
-            touched["transaction_date"]
+    def totals(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan: first copy per ID, validity filter, running sum per customer and day."""
+        rows = stream.select(*_FIRST_COPY_COLUMNS).withColumn("amount", F.col("amount").cast("string"))
+        kept = rows.groupBy("transaction_id").applyInPandasWithState(
+            _first_copy, _FIRST_COPY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
         )
-        totals = (
-            history.join(touched, key, "left_semi")
+        return (
+            kept.withColumn("amount", F.col("amount").cast("double"))
+            .where(is_valid())
+            .withColumn("transaction_date", parse_mixed_date("transaction_date"))
             .groupBy(*TOTALS_KEY)
-            .agg(round_money(F.sum("amount_sum")).alias("daily_total"))
+            .agg(round_money(F.sum("amount")).alias("daily_total"))
         )
-        write_epoch(totals, self.root, "totals_log", epoch)
-        first.unpersist()
+
+    def _handle(self, batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch, self.root, "totals_log", epoch)
         log.info("daily totals stream: batch %d written", epoch)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        return _start(self._handle, stream, checkpoint, available_now)
+        writer = (
+            self.totals(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda df, epoch: self._handle(df, epoch))
+            .option("checkpointLocation", checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
 
     def table(self) -> DataFrame:
         """Serving totals: stored totals with each key's newest streamed total (NULL days not stored)."""
