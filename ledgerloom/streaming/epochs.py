@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
 from ledgerloom.sources.tables import try_read_table
 
 
@@ -17,9 +19,21 @@ def write_epoch(df: DataFrame, root: str, name: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(root, name, epoch))
 
 
-def read_epochs(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame | None:
+def read_epochs(
+    spark: SparkSession, root: str, name: str, before: int | None = None, schema: str | None = None
+) -> DataFrame | None:
     """All committed epochs of ``name`` (only those before ``before`` if given), with an ``epoch`` column."""
-    df = try_read_table(spark, f"{root.rstrip('/')}/{name}")
+    path = f"{root.rstrip('/')}/{name}"
+    if schema is None:
+        df = try_read_table(spark, path)
+    else:
+        try:
+            df = spark.read.schema(schema).parquet(path)
+            df.schema
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            df = None
     if df is None:
         return None
     return df.where(F.col("epoch") < before) if before is not None else df

@@ -7,9 +7,9 @@ change it.  NULL-ID rows are dropped and counted.
 
 Daily totals: a transaction counts once, with its first-arriving copy, and
 a later copy never replaces it.  Totals are sums of kept rows, which never
-change, so a running sum per key is exact: late rows simply add to old
-days, with no watermark and nothing dropped.  Each batch logs the new
-totals of the keys it touched.
+change, so summing per-key deltas is exact: late rows simply add to old
+days, with no watermark and nothing dropped.  Each batch reads only the
+partitions of seen IDs and deltas that its own rows can touch.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerloom.functions.dates import parse_mixed_date
 from ledgerloom.functions.money import round_money
@@ -84,40 +83,58 @@ class RawServingStream:
 
 
 _FIRST_COPY_COLUMNS = ["transaction_id", *ARRIVAL_COLUMNS, "customer_id", "amount", "transaction_date"]
-# amount travels as text: pandas would turn a NaN amount into NULL on the way back.
-_FIRST_COPY_SCHEMA = "transaction_id string, customer_id string, amount string, transaction_date string"
+_ID_KEY = ["_id_day", "_id_key", "_id_null"]
+_KEPT_SCHEMA = (
+    "_id_key string, _id_null boolean, "
+    "arrival struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
+    "customer_id string, amount double, day date, valid boolean, epoch long, _id_day string"
+)
+_PREV_TYPE = (
+    "struct<epoch: long, arrival: struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
+    "customer_id: string, amount: double, day: date, valid: boolean>"
+)
+# Beyond this many distinct partition values in one batch, a batch reads the whole table instead.
+MAX_PRUNED_PARTITIONS = 10_000
 
 
-def _first_copy(key, batches, state):
-    """Emit an ID's first-arriving row the first time the ID is seen; later copies emit nothing.
+def _id_key(df: DataFrame) -> DataFrame:
+    """Key columns for IDs: the creation-day prefix (the partition), the text, and whether it is NULL."""
+    tid = F.col("transaction_id")
+    # A letter in front keeps the partition value non-empty and non-numeric, so it reads back as written.
+    day = F.concat(F.lit("d"), F.coalesce(F.substring(tid, 1, 8), F.lit("")))
+    return df.withColumn("_id_day", day).withColumn(
+        "_id_key", F.coalesce(tid, F.lit(""))
+    ).withColumn("_id_null", tid.isNull())
 
-    Runs once per ID and micro-batch with that batch's rows of the ID; the
-    state only records that the ID has been seen.  Rows are scanned chunk
-    by chunk, so a hot ID is never gathered into one frame.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        head = pdf.sort_values(ARRIVAL_COLUMNS, kind="stable").iloc[[0]]
-        if best is None or tuple(head.iloc[0][ARRIVAL_COLUMNS]) < tuple(best.iloc[0][ARRIVAL_COLUMNS]):
-            best = head
-    if best is not None:
-        state.update((True,))
-        yield best[["transaction_id", "customer_id", "amount", "transaction_date"]]
+
+def _partition_filter(df: DataFrame, batch_values: DataFrame, column: str) -> DataFrame:
+    """Restrict ``df`` to the partitions whose ``column`` value occurs in ``batch_values``."""
+    values = batch_values.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
+    if len(values) > MAX_PRUNED_PARTITIONS:
+        return df
+    wanted = [r[0] for r in values]
+    cond = F.col(column).isin([v for v in wanted if v is not None]) if any(v is not None for v in wanted) else F.lit(False)
+    if any(v is None for v in wanted):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
 
 
 class DailyTotalsStream:
     """Keeps serving daily totals current from streamed raw rows.
 
-    First-arrival deduplication keeps one bit of state per ID in Spark's
-    state store (``applyInPandasWithState``), and the totals are a streaming
-    sum per (customer, day) in update mode: every micro-batch costs work in
-    proportion to its own rows, however long the stream has run.
+    A transaction counts once, with its first-arriving copy by (landed_at,
+    source_file, row_idx), whatever order the files are delivered in.  Each
+    micro-batch picks its own first copy of every ID and compares it with
+    the copy kept so far: a new ID is kept; a copy that arrived earlier than
+    the kept one replaces it, taking the old copy's contribution back out of
+    its day; any other copy is ignored.
+
+    Kept copies are stored partitioned by the ID's creation-day prefix (an
+    ID starts with the time it was created, and every copy of an ID has the
+    same prefix), so a batch reads only the partitions of the days its own
+    IDs carry.  Per-key changes (finite sum, NaN rows, rows) are stored by
+    day, and each batch logs the new totals of the keys it touched: late
+    rows change old days, with no watermark and nothing dropped.
     """
 
     def __init__(self, spark: SparkSession, root: str, served_totals: DataFrame):
@@ -125,41 +142,98 @@ class DailyTotalsStream:
         self.root = root.rstrip("/")
         self.served_totals = served_totals.select(*TOTALS_COLUMNS)
 
-    def totals(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan: first copy per ID, validity filter, running sum per customer and day."""
-        rows = stream.select(*_FIRST_COPY_COLUMNS).withColumn("amount", F.col("amount").cast("string"))
-        kept = rows.groupBy("transaction_id").applyInPandasWithState(
-            _first_copy, _FIRST_COPY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-        )
-        return (
-            kept.withColumn("amount", F.col("amount").cast("double"))
-            .where(is_valid())
-            .withColumn("transaction_date", parse_mixed_date("transaction_date"))
-            .groupBy(*TOTALS_KEY)
-            .agg(round_money(F.sum("amount")).alias("daily_total"))
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        first = pick_by_arrival(batch.select(*_FIRST_COPY_COLUMNS))
+        return _id_key(first).select(
+            *_ID_KEY,
+            F.struct(*ARRIVAL_COLUMNS).alias("arrival"),
+            "customer_id",
+            "amount",
+            parse_mixed_date("transaction_date").alias("day"),
+            is_valid().alias("valid"),
         )
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, self.root, "totals_log", epoch)
+        cand = self._candidates(batch).persist()
+        kept = read_epochs(self.spark, self.root, "kept", before=epoch, schema=_KEPT_SCHEMA)
+        if kept is None:
+            joined = cand.withColumn("_prev", F.lit(None).cast(_PREV_TYPE))
+        else:
+            kept = _partition_filter(kept, cand, "_id_day").join(cand.select(*_ID_KEY), _ID_KEY, "left_semi")
+            latest = kept.groupBy(*_ID_KEY).agg(
+                F.max(F.struct("epoch", "arrival", "customer_id", "amount", "day", "valid")).alias("_prev")
+            )
+            joined = cand.join(latest, _ID_KEY, "left")
+        take = F.col("_prev").isNull() | (F.col("arrival") < F.col("_prev.arrival"))
+        changes = joined.where(take).persist()
+        changes.select(*_ID_KEY, "arrival", "customer_id", "amount", "day", "valid").write.mode("overwrite").partitionBy(
+            "_id_day"
+        ).parquet(f"{self.root}/kept/epoch={epoch}")
+
+        def contribution(row: str | None, sign: int) -> DataFrame:
+            """Per-row change to a day: the taken copy adds (sign 1), the replaced one is taken back (-1)."""
+            def c(name: str):
+                return F.col(f"{row}.{name}") if row else F.col(name)
+
+            present = F.col(row).isNotNull() & c("valid") if row else c("valid")
+            nan = F.isnan(c("amount"))
+            return changes.where(present).select(
+                c("customer_id").alias("customer_id"),
+                c("day").alias("transaction_date"),
+                F.when(nan, F.lit(0.0)).otherwise(c("amount") * sign).alias("amount_sum"),
+                F.when(nan, F.lit(sign)).otherwise(F.lit(0)).alias("nan_rows"),
+                F.lit(sign).alias("n_rows"),
+            )
+
+        deltas = (
+            contribution(None, 1)
+            .unionByName(contribution("_prev", -1))
+            .groupBy(*TOTALS_KEY)
+            .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("nan_rows").alias("nan_rows"),
+                 F.sum("n_rows").alias("n_rows"))
+        )
+        deltas.write.mode("overwrite").partitionBy("transaction_date").parquet(f"{self.root}/deltas/epoch={epoch}")
+        changes.unpersist()
+        cand.unpersist()
+
+        touched = read_epochs(self.spark, self.root, "deltas").where(F.col("epoch") == epoch).select(*TOTALS_KEY)
+        history = _partition_filter(read_epochs(self.spark, self.root, "deltas", before=epoch + 1), touched,
+                                    "transaction_date")
+        key = (history["customer_id"] == touched["customer_id"]) & history["transaction_date"].eqNullSafe(
+            touched["transaction_date"]
+        )
+        totals = (
+            history.join(touched, key, "left_semi")
+            .groupBy(*TOTALS_KEY)
+            .agg(F.sum("amount_sum").alias("_s"), F.sum("nan_rows").alias("_nan"), F.sum("n_rows").alias("n_rows"))
+            .select(
+                *TOTALS_KEY,
+                F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(round_money(F.col("_s"))).alias("daily_total"),
+                "n_rows",
+            )
+        )
+        write_epoch(totals, self.root, "totals_log", epoch)
         log.info("daily totals stream: batch %d written", epoch)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        writer = (
-            self.totals(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda df, epoch: self._handle(df, epoch))
-            .option("checkpointLocation", checkpoint)
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
+        return _start(self._handle, stream, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        """Serving totals: stored totals with each key's newest streamed total (NULL days not stored)."""
+        """Serving totals: stored totals with each key's newest streamed total (NULL days not stored).
+
+        A key whose kept rows all moved to other keys has no streamed total
+        and keeps (or lacks) its stored value.
+        """
         updates = read_epochs(self.spark, self.root, "totals_log")
         if updates is None:
             return self.served_totals
-        updates = updates.where(F.col("transaction_date").isNotNull())
-        return upsert(self.served_totals, updates, TOTALS_KEY, ["daily_total"], ["epoch"]).select(*TOTALS_COLUMNS)
+        latest = updates.where(F.col("transaction_date").isNotNull()).groupBy(*TOTALS_KEY).agg(
+            F.max(F.struct("epoch", "daily_total", "n_rows")).alias("_l")
+        )
+        live = latest.where(F.col("_l.n_rows") > 0).select(
+            *TOTALS_KEY, F.col("_l.daily_total").alias("daily_total"), F.col("_l.epoch").alias("epoch")
+        )
+        return upsert(self.served_totals, live, TOTALS_KEY, ["daily_total"], ["epoch"]).select(*TOTALS_COLUMNS)
 
 
 # SQL cross-check (DuckDB): serving totals after all raw rows have streamed in.
