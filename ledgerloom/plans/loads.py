@@ -13,20 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import serving
-from ledgerloom.operators.arrival import pick_by_arrival
+from ledgerloom.functions.dates import parse_mixed_date
+from ledgerloom.operators.cleaning import clean_transactions as clean
 from ledgerloom.operators.cleaning import rejected_rows
 from ledgerloom.operators.serving import backfill_range, clustered_layout, reject_null_keys, upsert_totals, upsert_transactions
 from ledgerloom.operators.silver import compact_silver as compact
 from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals, sum_daily
-from ledgerloom.operators.cleaning import clean_transactions as clean
 from ledgerloom.plans.flow import BatchFlow, StopRequested
-from ledgerloom.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY, VALUE_COLUMNS
+from ledgerloom.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY
 from ledgerloom.session import scratch_path
 from ledgerloom.sources import landing
 from ledgerloom.sources.tables import append_checked, read_table, table_path, write_table
-from ledgerloom.functions.dates import parse_mixed_date
 
 log = logging.getLogger("ledgerloom")
 
