@@ -22,12 +22,6 @@ from ledgerloom.session import durable
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition row index in its low 33 bits
 
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -38,9 +32,11 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... following ``order_by`` (which must be a total order)."""
     spark = df.sparkSession
+    # Without an explicit count, adaptive execution may merge small range partitions;
+    # partition ids are read in the same stage, so they stay consistent.
+    parted = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     ranged = (
-        df.repartitionByRange(_partition_count(df, partitions), *order_by)
-        .sortWithinPartitions(*order_by)
+        parted.sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1))
     )
