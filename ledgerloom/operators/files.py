@@ -8,9 +8,9 @@ files that landed before it have overtaken it.
 computed without pairing files: with ``a`` = created later, ``b`` = landed
 earlier and ``d`` = created no later and landed no earlier,
 ``a and b = a + b - 1 + d`` for every other file.  ``a`` and ``b`` are ranks
-in creation and landing order (range-partitioned numbering), and ``d`` only
-pairs late files with late files whose delay window covers the same hour:
-a file whose window contains a late file's window is itself late.
+in creation and landing order (range-partitioned numbering), and ``d`` is a
+dominance count over late files only: a file whose delay window contains a
+late file's window is itself late.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.files import file_created_at
+from ledgerloom.operators.dominance import count_dominating
 from ledgerloom.operators.sequence import number_rows
 from ledgerloom.session import durable
 
@@ -51,30 +52,10 @@ def late_landed_files(bronze: DataFrame, late_after_seconds: int = LATE_AFTER_SE
     landed_lt = by_landed.groupBy("landed_at").agg((F.min("_l_seq") - 1).alias("_landed_lt"))
 
     late = files.where(late_cond)
-    # Late files whose delay window covers each hour; a containing window must cover the hour of c.
-    hours = late.select(
-        "source_file",
-        "created_at",
-        "landed_at",
-        F.explode(
-            F.sequence(F.date_trunc("hour", "created_at"), F.date_trunc("hour", "landed_at"), F.expr("INTERVAL 1 HOUR"))
-        ).alias("_hour"),
-    )
-    probe = late.select(
-        F.col("source_file").alias("_f"), F.col("created_at").alias("_c"), F.col("landed_at").alias("_l"),
-        F.date_trunc("hour", "created_at").alias("_hour"),
-    )
-    contained = (
-        probe.join(hours, "_hour")
-        .where((F.col("created_at") <= F.col("_c")) & (F.col("landed_at") >= F.col("_l")))
-        .groupBy("_f")
-        .agg(F.count(F.lit(1)).alias("_d"))
-    )
-    result = (
-        late.join(created_le, "created_at")
-        .join(landed_lt, "landed_at")
-        .join(contained, F.col("source_file") == F.col("_f"), "left")
-    )
+    # d: files created no later and landed no earlier; only late files can contain a late file's window.
+    contained = count_dominating(late.select("source_file", "created_at", "landed_at"), "created_at", "landed_at",
+                                 "source_file").withColumnRenamed("n", "_d")
+    result = late.join(created_le, "created_at").join(landed_lt, "landed_at").join(contained, "source_file", "left")
     overtaken = (
         (F.lit(total) - F.col("_created_le")) + F.col("_landed_lt") - F.lit(total) + F.coalesce("_d", F.lit(0))
     )
