@@ -39,7 +39,7 @@ BRONZE_ARROW = pa.schema(
 
 
 def parse_lines(lines: pd.DataFrame) -> pa.Table:
-    """Bronze rows from landing lines, following the landing contract line by line."""
+    """Bronze rows from landing lines, following the landing parse rules line by line."""
     out = []
     for name, grp in lines.sort_values(["file_name", "line_no"]).groupby("file_name", sort=False):
         idx = 0
