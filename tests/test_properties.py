@@ -89,3 +89,38 @@ def test_totals_add_up_to_clean_amounts(spark, sf001):
     assert {k for k, v in totals.items() if math.isnan(v)} == poisoned
     finite = [k for k in totals if k not in poisoned]
     assert math.isclose(sum(totals[k] for k in finite), sum(sums[k] for k in finite), abs_tol=0.005 * len(finite))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 10_000)), min_size=1, max_size=300,
+                unique_by=lambda t: (t[0], t[1])),
+       st.integers(1, 9))
+def test_numbering_matches_python(spark, rows, partitions):
+    from ledgerloom.operators.sequence import number_rows, number_within_groups
+
+    df = spark.createDataFrame(rows, "g string, k long")
+    got = {(r["g"], r["k"]): r["idx"] for r in number_within_groups(df, ["g"], ["k"], name="idx",
+                                                                     partitions=partitions).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for i, k in enumerate(sorted(k for gg, k in rows if gg == g)):
+            want[(g, k)] = i
+    assert got == want
+    order = sorted(rows, key=lambda r: ("" if r[0] is None else "1" + r[0], r[1]))
+    seq = {(r["g"], r["k"]): r["seq"] for r in number_rows(df, ["g", "k"], partitions=partitions).collect()}
+    assert [seq[r] for r in order] == list(range(1, len(rows) + 1))
+
+
+def test_copies_are_counted_and_expanded_in_chunks(spark):
+    from ledgerloom.operators.copies import count_copies, expand_copies
+
+    # Made-up rows: one row with many identical copies, NULLs and a NaN.
+    rows = [("f", 1, None, float("nan"))] * 7 + [("f", 2, "x", 1.0)] * 2 + [("g", 1, "y", None)]
+    df = spark.createDataFrame(rows, "source_file string, row_idx int, v string, a double")
+    counted = count_copies(df)
+    assert sorted((r["source_file"], r["row_idx"], r["n_copies"]) for r in counted.collect()) == [
+        ("f", 1, 7), ("f", 2, 2), ("g", 1, 1)]
+    expanded = expand_copies(counted, "n_copies", chunk=2, index="copy").collect()
+    assert Counter((r["source_file"], r["row_idx"]) for r in expanded) == Counter(
+        {("f", 1): 7, ("f", 2): 2, ("g", 1): 1})
+    assert sorted(r["copy"] for r in expanded if r["row_idx"] == 1 and r["source_file"] == "f") == list(range(1, 8))
