@@ -174,3 +174,14 @@ def test_totals_of_dirty_events(spark, folder, null_every, groups, total):
     out = daily_totals(bronze).agg(F.count(F.lit(1)), F.sum("daily_total")).first()
     assert out[0] == groups
     assert abs(out[1] - total) < 0.005
+
+
+def test_date_rule_ignores_the_parser_policy(spark):
+    df = spark.createDataFrame([(t,) for t, _ in DATES], "t string")
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+        got = [r[0] for r in df.select(parse_mixed_date("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+    assert got == [d for _, d in DATES]
