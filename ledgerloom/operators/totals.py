@@ -171,3 +171,19 @@ WHERE NOT coalesce(transaction_date BETWEEN DATE '2024-11-01' AND DATE '2024-11-
 UNION ALL
 SELECT * FROM totals WHERE transaction_date BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'
 """
+
+
+def daily_merchant_totals(bronze: DataFrame) -> DataFrame:
+    """Per day and merchant text (as stored, NULL its own group): clean transactions and their total."""
+    clean = clean_transactions(bronze, values=("customer_id", "amount", "transaction_date", "merchant"))
+    return clean.groupBy("transaction_date", "merchant").agg(
+        F.count(F.lit(1)).alias("n_transactions"), round_money(F.sum("amount")).alias("total_amount")
+    )
+
+
+# Clean transactions and spend per day and merchant.
+DAILY_MERCHANT_TOTALS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT transaction_date, merchant, count(*) AS n_transactions, round(sum(amount), 2) AS total_amount
+FROM clean GROUP BY 1, 2
+"""

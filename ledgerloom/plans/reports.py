@@ -192,3 +192,14 @@ def silver_rerun_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as of 2024-12-01, compacted."""
     return silver.silver_as_of(_t(spark, data_dir, "silver_totals"), "2024-12-01 00:00:00")
+
+
+# Added reports.
+def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files whose rows bronze holds more than once, i.e. a batch that landed twice."""
+    return profiling.repeated_landing_files(_t(spark, data_dir, "txn_bronze"))
+
+
+def daily_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions and spend per day and merchant text."""
+    return totals.daily_merchant_totals(_t(spark, data_dir, "txn_bronze"))
