@@ -9,9 +9,10 @@ in the winning row overwrite stored ones as in a key-value store.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import ARRIVAL_COLUMNS, TOTALS_KEY, VALUE_COLUMNS
@@ -32,6 +33,20 @@ def reject_null_keys(df: DataFrame, keys: Sequence[str], *, drop: bool = False)
     return df.where(~missing), n_null
 
 
+def observe_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """Rows with a complete key, counting the others while the plan runs (no separate scan).
+
+    After the action, ``observation.get["null_keys"]`` holds the number of
+    rows left out; a caller that must refuse them raises then, before the
+    written table is used anywhere.
+    """
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    obs = Observation(f"null-keys-{uuid.uuid4().hex[:8]}")
+    return df.observe(obs, F.count_if(missing).alias("null_keys")).where(~missing), obs
+
+
 def upsert(
     current: DataFrame,
     incoming: DataFrame,

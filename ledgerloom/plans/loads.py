@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_mixed_date
 from ledgerloom.operators.cleaning import clean_transactions as clean
 from ledgerloom.operators.cleaning import rejected_rows
-from ledgerloom.operators.serving import backfill_range, clustered_layout, reject_null_keys, upsert_totals, upsert_transactions
+from ledgerloom.operators.serving import (
+    NullKeyError,
+    backfill_range,
+    clustered_layout,
+    observe_null_keys,
+    upsert_totals,
+    upsert_transactions,
+)
 from ledgerloom.operators.silver import compact_silver as compact
 from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals, sum_daily
@@ -69,25 +76,36 @@ def ingest_landing_to_bronze(spark: SparkSession, data_dir: str, bronze_path: st
 
 
 def load_raw_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool = True) -> DataFrame:
-    """Upsert all raw rows into the serving table keyed on transaction_id; NULL IDs dropped and counted."""
+    """Upsert all raw rows into the serving table keyed on transaction_id; NULL IDs dropped and counted.
+
+    With ``drop_null_keys=False`` a NULL ID fails the load instead.
+    """
     target = scratch_path(spark, "served_txns")
-    incoming, n_null = reject_null_keys(_t(spark, data_dir, "txn_bronze"), ["transaction_id"], drop=drop_null_keys)
+    incoming, nulls = observe_null_keys(_t(spark, data_dir, "txn_bronze"), ["transaction_id"])
     sent = Observation(f"raw-rows-sent-{uuid.uuid4().hex[:8]}")
     incoming = incoming.observe(sent, F.count(F.lit(1)).alias("rows"))
-    table = upsert_transactions(_t(spark, data_dir, "served_txns"), incoming)
-    stored = write_table(table, target, stage="raw_serving")
+    stored = write_table(upsert_transactions(_t(spark, data_dir, "served_txns"), incoming), target, stage="raw_serving")
+    n_null = int(nulls.get["null_keys"])
+    if n_null and not drop_null_keys:
+        raise NullKeyError(f"{n_null} raw rows have a NULL transaction_id")
     log.info("raw serving: %d rows sent, %d NULL-ID rows dropped, %d keys stored", sent.get["rows"], n_null, stored)
     return read_table(spark, target).select(*RAW_COLUMNS)
 
 
 def load_totals_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool = True) -> DataFrame:
-    """Upsert silver into the serving totals keyed on (customer, day), stored clustered by customer."""
+    """Upsert silver into the serving totals keyed on (customer, day), stored clustered by customer.
+
+    With ``drop_null_keys=False`` a silver row with a NULL day fails the load instead.
+    """
     target = scratch_path(spark, "served_totals")
-    incoming, n_null = reject_null_keys(_t(spark, data_dir, "silver_totals"), TOTALS_KEY, drop=drop_null_keys)
+    incoming, nulls = observe_null_keys(_t(spark, data_dir, "silver_totals"), TOTALS_KEY)
     sent = Observation(f"totals-rows-sent-{uuid.uuid4().hex[:8]}")
     incoming = incoming.observe(sent, F.count(F.lit(1)).alias("rows"))
     table = clustered_layout(upsert_totals(_t(spark, data_dir, "served_totals"), incoming))
     stored = write_table(table, target, stage="totals_serving")
+    n_null = int(nulls.get["null_keys"])
+    if n_null and not drop_null_keys:
+        raise NullKeyError(f"{n_null} silver rows have a NULL key")
     log.info("totals serving: %d rows sent, %d NULL-day rows dropped, %d keys stored", sent.get["rows"], n_null, stored)
     return read_table(spark, target).select(*TOTALS_COLUMNS)
 

@@ -192,3 +192,11 @@ def test_quarantine_and_clean_add_up(spark, sf001):
 
     bronze = read_table(spark, table_path(sf001, "txn_bronze"))
     assert loads.quarantine_rejected_rows(spark, sf001).count() + clean_transactions(bronze).count() == bronze.count()
+
+
+def test_serving_loads_refuse_null_keys_unless_asked(spark, odd):
+    from ledgerloom.operators.serving import NullKeyError
+
+    with pytest.raises(NullKeyError):
+        loads.load_raw_serving(spark, odd, drop_null_keys=False)
+    assert loads.load_raw_serving(spark, odd).where("transaction_id IS NULL").count() == 0
