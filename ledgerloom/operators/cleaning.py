@@ -106,7 +106,7 @@ WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, source_file, row_idx) AS rn
   FROM txn_bronze
 )
-SELECT source_file, row_idx, landed_at, transaction_id, customer_id, amount, transaction_date, merchant,
+SELECT source_file, row_idx, transaction_id, customer_id, amount, transaction_date, merchant,
   CASE WHEN rn > 1 THEN 'duplicate'
        WHEN amount IS NULL OR amount <= 0 THEN 'bad_amount'
        ELSE 'no_customer' END AS reason

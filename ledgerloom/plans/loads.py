@@ -213,7 +213,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw row cleaning drops, with its reason, to a quarantine table."""
     target = scratch_path(spark, "quarantine_rows")
     write_table(rejected_rows(_t(spark, data_dir, "txn_bronze")), target, stage="quarantine_rows")
-    return read_table(spark, target)
+    return read_table(spark, target).select("source_file", "row_idx", *RAW_COLUMNS, "reason")
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
