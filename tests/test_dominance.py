@@ -7,7 +7,7 @@ import pytest
 from ledgerloom.operators.dominance import count_dominating
 
 
-@pytest.mark.parametrize("block_rows", [1, 3, 7, 1000])
+@pytest.mark.parametrize("block_rows", [1, 3, 7, 1000, None])
 def test_matches_brute_force(spark, block_rows):
     rng = random.Random(block_rows)
     rows = [(f"k{i:03d}", rng.randint(0, 15), rng.randint(0, 15)) for i in range(120)]
