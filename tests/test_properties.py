@@ -100,7 +100,9 @@ def test_numbering_matches_python(spark, rows, partitions):
 
     df = spark.createDataFrame(rows, "g string, k long")
     got = {(r["g"], r["k"]): r["idx"] for r in number_within_groups(df, ["g"], ["k"], name="idx",
-                                                                     partitions=partitions).collect()}
+                                                                     partitions=partitions, window_limit=0).collect()}
+    by_window = {(r["g"], r["k"]): r["idx"] for r in number_within_groups(df, ["g"], ["k"], name="idx").collect()}
+    assert by_window == got
     want = {}
     for g in {r[0] for r in rows}:
         for i, k in enumerate(sorted(k for gg, k in rows if gg == g)):
