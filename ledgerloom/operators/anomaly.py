@@ -16,21 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import clean_transactions
+from ledgerloom.session import durable
 
 
 def fit_spending(bronze: DataFrame, min_rows: int = 5, accuracy: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Per-customer and overall quartiles of log10 amount over clean rows."""
+    """Per-customer and overall quartiles of log10 amount over clean rows, from one pass.
+
+    A rollup over customer_id gives each customer's quartiles and the overall
+    ones together; the result has one row per customer and is materialized
+    once, since both the overall row and the per-customer rows are read.
+    """
     clean = clean_transactions(bronze, values=("customer_id", "amount")).where(~F.isnan("amount")).select(
         "customer_id", F.log10("amount").alias("_log")
     )
     q = F.percentile_approx("_log", [0.25, 0.5, 0.75], accuracy)
-    per_customer = (
-        clean.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("_n"), q.alias("_q"))
-        .where(F.col("_n") >= min_rows)
-        .select("customer_id", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+    fitted = durable(
+        clean.rollup("customer_id").agg(
+            F.grouping("customer_id").alias("_overall"), F.count(F.lit(1)).alias("_n"), q.alias("_q")
+        ),
+        "spending_model",
+    )
+    per_customer = fitted.where((F.col("_overall") == 0) & (F.col("_n") >= min_rows)).select(
+        "customer_id", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
-    overall = clean.agg(q.alias("_q")).select(
+    overall = fitted.where(F.col("_overall") == 1).select(
         F.col("_q")[0].alias("g25"), F.col("_q")[1].alias("g50"), F.col("_q")[2].alias("g75")
     )
     return per_customer, overall
