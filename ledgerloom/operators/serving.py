@@ -88,6 +88,34 @@ def upsert_totals(served_totals: DataFrame, silver: DataFrame) -> DataFrame:
     return upsert(served_totals, silver, TOTALS_KEY, ["daily_total"], ["written_at", "daily_total"])
 
 
+def upsert_totals_clustered(served_totals: DataFrame, silver: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``upsert_totals`` stored in the clustered layout, with a single shuffle.
+
+    Rows are hash-partitioned by customer first, which also satisfies the
+    aggregation by (customer, day), so the upsert and the layout share one
+    exchange.  A customer's rows are one per day and rerun, so a partition
+    holds a bounded number of rows per customer however hot the customer is.
+    """
+    order = ["written_at", "daily_total"]
+    types = {c: silver.schema[c].dataType for c in order}
+    cur = served_totals.select(
+        *TOTALS_KEY,
+        F.struct(F.lit(0).alias("_prio"), *[F.lit(None).cast(types[c]).alias(f"_o{i}") for i, c in enumerate(order)],
+                 "daily_total").alias("_r"),
+    )
+    inc = silver.select(
+        *TOTALS_KEY,
+        F.struct(F.lit(1).alias("_prio"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                 "daily_total").alias("_r"),
+    )
+    both = cur.unionByName(inc)
+    both = both.repartition(partitions, "customer_id") if partitions else both.repartition("customer_id")
+    merged = both.groupBy(*TOTALS_KEY).agg(F.max("_r").alias("_r")).select(
+        *TOTALS_KEY, F.col("_r.daily_total").alias("daily_total")
+    )
+    return merged.sortWithinPartitions("customer_id", F.desc("transaction_date"))
+
+
 def clustered_layout(totals: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each customer's rows in one partition, sorted by customer then newest day first.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from ledgerloom.operators.serving import clustered_layout, upsert_totals, upsert_transactions
+from ledgerloom.operators.serving import upsert_totals_clustered, upsert_transactions
 from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals
 from ledgerloom.schemas import TOTALS_COLUMNS
@@ -168,7 +168,7 @@ class BatchFlow:
         sent, dropped = _obs("totals-sent"), _obs("totals-null-days")
         silver = silver.observe(dropped, F.count_if(F.col("transaction_date").isNull()).alias("null_days"))
         incoming = silver.where(F.col("transaction_date").isNotNull()).observe(sent, F.count(F.lit(1)).alias("rows"))
-        table = clustered_layout(upsert_totals(inputs["served_totals"], incoming))
+        table = upsert_totals_clustered(inputs["served_totals"], incoming)
         folder, stored, counts = self._write(table, "totals_serving", {"sent": sent, "dropped": dropped})
         return StageRecord(
             "totals_serving", [folder], counts["sent"]["rows"],

@@ -21,7 +21,7 @@ from ledgerloom.operators.serving import (
     backfill_range,
     clustered_layout,
     observe_null_keys,
-    upsert_totals,
+    upsert_totals_clustered,
     upsert_transactions,
 )
 from ledgerloom.operators.silver import compact_silver as compact
@@ -101,7 +101,7 @@ def load_totals_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: b
     incoming, nulls = observe_null_keys(_t(spark, data_dir, "silver_totals"), TOTALS_KEY)
     sent = Observation(f"totals-rows-sent-{uuid.uuid4().hex[:8]}")
     incoming = incoming.observe(sent, F.count(F.lit(1)).alias("rows"))
-    table = clustered_layout(upsert_totals(_t(spark, data_dir, "served_totals"), incoming))
+    table = upsert_totals_clustered(_t(spark, data_dir, "served_totals"), incoming)
     stored = write_table(table, target, stage="totals_serving")
     n_null = int(nulls.get["null_keys"])
     if n_null and not drop_null_keys:
