@@ -200,3 +200,16 @@ def test_serving_loads_refuse_null_keys_unless_asked(spark, odd):
     with pytest.raises(NullKeyError):
         loads.load_raw_serving(spark, odd, drop_null_keys=False)
     assert loads.load_raw_serving(spark, odd).where("transaction_id IS NULL").count() == 0
+
+
+def test_loaded_totals_are_stored_clustered(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rows = loads.load_totals_serving(spark, sf001).withColumn("_file", F.input_file_name()).collect()
+    files_per_customer = {}
+    by_file = {}
+    for r in rows:
+        files_per_customer.setdefault(r["customer_id"], set()).add(r["_file"])
+        by_file.setdefault(r["_file"], []).append((r["customer_id"], -r["transaction_date"].toordinal()))
+    assert all(len(f) == 1 for f in files_per_customer.values())
+    assert all(keys == sorted(keys) for keys in by_file.values())
