@@ -31,6 +31,22 @@ def daily_totals(bronze: DataFrame, *, last: bool = False) -> DataFrame:
     return sum_daily(clean_transactions(bronze, last=last, values=DAY_VALUES))
 
 
+def daily_totals_between(bronze: DataFrame, start: str, end: str) -> DataFrame:
+    """Daily totals for the days in [start, end] only, deduplicating just the IDs that can reach them.
+
+    A total in the range comes from surviving copies dated in the range, so
+    only IDs with some row dated in the range (the NULL-ID group included)
+    need deduplicating; all of their rows are kept so the survivor is the
+    same as over the whole table.
+    """
+    day = parse_mixed_date("transaction_date")
+    in_range = F.coalesce(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))), F.lit(False))
+    ids = bronze.where(in_range).select("transaction_id").distinct()
+    rows = bronze.join(ids, bronze["transaction_id"].eqNullSafe(ids["transaction_id"]), "left_semi")
+    totals = daily_totals(rows)
+    return totals.where(F.col("transaction_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+
+
 def daily_overview(bronze: DataFrame) -> DataFrame:
     """Per day: distinct paying customers, clean transactions and their total."""
     clean = clean_transactions(bronze, values=DAY_VALUES)

@@ -26,7 +26,7 @@ from ledgerloom.operators.serving import (
 )
 from ledgerloom.operators.silver import compact_silver as compact
 from ledgerloom.operators.silver import stamp_run
-from ledgerloom.operators.totals import daily_totals, sum_daily
+from ledgerloom.operators.totals import daily_totals, daily_totals_between, sum_daily
 from ledgerloom.plans.flow import BatchFlow, StopRequested
 from ledgerloom.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY
 from ledgerloom.session import scratch_path
@@ -122,7 +122,7 @@ def backfill_totals_range(
 ) -> DataFrame:
     """Recompute totals from bronze and replace exactly the days in [start, end] in the serving totals."""
     target = scratch_path(spark, "served_totals_backfill")
-    fresh = daily_totals(_t(spark, data_dir, "txn_bronze"))
+    fresh = daily_totals_between(_t(spark, data_dir, "txn_bronze"), start, end)
     table = backfill_range(_t(spark, data_dir, "served_totals"), fresh, start, end)
     write_table(clustered_layout(table), target, stage="backfill")
     return read_table(spark, target).select(*TOTALS_COLUMNS)
