@@ -29,8 +29,8 @@ from ledgerloom.session import durable
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-# Bits set in each byte value, most significant first.
-_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
+# Shingles whose bits are unpacked together; bounds the memory that a very long text takes.
+_AT_ONCE = 1 << 16
 # Anchors with at most this many members are compared all at once, larger ones by a search.
 _FEW = 16
 
@@ -52,8 +52,9 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     starts = np.concatenate(([0], ends[:-1] + 1))[: len(parts) - size + 1].tolist()
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(joined[a:b], 42) for a, b in zip(starts, ends[size - 1 :].tolist())), np.uint64, len(starts))
-    columns = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)
-    votes = np.concatenate([np.bincount(columns[:, k], minlength=256) @ _BYTE_BITS for k in range(8)])
+    octets = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)
+    votes = sum(np.unpackbits(octets[k : k + _AT_ONCE], axis=1).sum(axis=0, dtype=np.int64)
+                for k in range(0, len(octets), _AT_ONCE))
     return int.from_bytes(np.packbits(votes * 2 > len(starts)).tobytes(), "big", signed=True)
 
 
