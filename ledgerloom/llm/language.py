@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -76,14 +77,14 @@ def fit(passages: list[tuple[str, list[str]]], steps: int = STEPS, seed: int = 5
     languages = sorted({lang for lang, _ in passages})
     code = {lang: i for i, lang in enumerate(languages)}
     vocabulary: dict[str, int] = {}
-    chains, truth = [], []
+    passages_in, truth = [], []
     for lang, text in passages:
         if len(text) < PASSAGE_WORDS:
             continue
         ids = [vocabulary.setdefault(w, len(vocabulary)) for w in text[:PASSAGE_WORDS]]
-        chains.append(ids)
+        passages_in.append(ids)
         truth.append([code[lang]] * PASSAGE_WORDS)
-    words, labels = np.array(chains).reshape(-1, PASSAGE_WORDS), np.array(truth).reshape(-1, PASSAGE_WORDS)
+    words, labels = np.array(passages_in).reshape(-1, PASSAGE_WORDS), np.array(truth).reshape(-1, PASSAGE_WORDS)
     for i in range(0, len(words) - 1, 2):
         cut, other = draw.integers(1, PASSAGE_WORDS), draw.integers(len(words))
         words[i, cut:], labels[i, cut:] = words[other, cut:], labels[other, cut:]
@@ -129,14 +130,17 @@ class _Tagger:
 
     def ids(self, text: str | None) -> np.ndarray:
         found = _WORD.findall(text.lower()) if text else []
-        for word in set(found).difference(self.rows):
+        new = list(set(found).difference(self.rows))
+        if new:
+            get, none = self.model.features.get, len(self.model.features)
+            held = [[get(f, none) for f in word_features(word)] for word in new]
+            ends = np.cumsum([0, *map(len, held[:-1])])
+            score = np.add.reduceat(self.model.weights[np.fromiter(chain.from_iterable(held), np.int64)], ends)
             at = len(self.rows)
-            if at == len(self.table):
+            while at + len(new) > len(self.table):
                 self.table = np.concatenate((self.table, np.ones_like(self.table)))
-            held = [self.model.features[f] for f in word_features(word) if f in self.model.features]
-            score = self.model.weights[held].sum(axis=0)
-            self.table[at] = np.exp(np.maximum(score - score.max(), -30))
-            self.rows[word] = at
+            self.table[at : at + len(new)] = np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30))
+            self.rows.update(zip(new, range(at, at + len(new))))
         return np.fromiter(map(self.rows.__getitem__, found), np.int32, len(found))
 
     def shares(self, texts: list[np.ndarray]) -> np.ndarray:
