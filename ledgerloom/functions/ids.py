@@ -8,14 +8,22 @@ when the row was created, not when the transaction happened.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ID_PATTERN = r"^[0-9]{23}$"
+ID_PATTERN = r"^[0-9]{23}\z"
+
+
+def wall_clock_digits(at: Column) -> Column:
+    """``at`` as 20 digits, year to microsecond, read off its own clock whatever the session's time zone."""
+    micros = (F.date_part(F.lit("SECOND"), at) * 1_000_000).cast("long")
+    parts = [(F.year(at), 4), (F.month(at), 2), (F.dayofmonth(at), 2), (F.date_part(F.lit("HOUR"), at), 2),
+             (F.date_part(F.lit("MINUTE"), at), 2), (micros, 8)]
+    return F.concat(*[F.lpad(value.cast("string"), width, "0") for value, width in parts])
 
 
 def timestamp_id(created_at: Column | str, suffix: Column | str) -> Column:
     """Build an ID from a creation time and a 100-999 suffix."""
     created_at = F.col(created_at) if isinstance(created_at, str) else created_at
     suffix = F.col(suffix) if isinstance(suffix, str) else suffix
-    return F.concat(F.date_format(created_at, "yyyyMMddHHmmssSSSSSS"), F.lpad(suffix.cast("string"), 3, "0"))
+    return F.concat(wall_clock_digits(created_at), F.lpad(suffix.cast("string"), 3, "0"))
 
 
 def base_event_id(event_id: Column | str, prefix: str = "2024", width: int = 19) -> Column:

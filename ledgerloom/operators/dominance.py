@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.sequence import number_rows
 
-MAX_BLOCKS = 512
-MIN_BLOCK_ROWS = 10_000
+MAX_BLOCKS = 256
 
 
 def _sweep_functions(offsets: list[list[int]]):
@@ -88,22 +87,7 @@ def _sweep_functions(offsets: list[list[int]]):
                 counts.append(fenwick_sum(tree, int(row.block)))
         return result(keys, counts)
 
-    def single_block(pdf):
-        """All rows at once (at most one block): sweep x ascending, count earlier ys at least y."""
-        ys = sorted(set(pdf["y"].tolist()), reverse=True)
-        slot = {v: i + 1 for i, v in enumerate(ys)}
-        tree = [0] * (len(ys) + 1)
-        keys, counts = [], []
-        ordered = pdf.sort_values("x", kind="stable")
-        for _, same_x in ordered.groupby("x", sort=True):
-            for y in same_x["y"].tolist():
-                fenwick_add(tree, slot[y], 1)
-            for key, y in zip(same_x["key"].tolist(), same_x["y"].tolist()):
-                keys.append(key)
-                counts.append(fenwick_sum(tree, slot[y]))
-        return result(keys, counts)
-
-    return within_block, across_blocks, single_block
+    return within_block, across_blocks
 
 
 def count_dominating(df: DataFrame, x: str, y: str, key: str, *, block_rows: int | None = None) -> DataFrame:
@@ -115,19 +99,8 @@ def count_dominating(df: DataFrame, x: str, y: str, key: str, *, block_rows: int
     total = rows.count()
     if total == 0:
         return rows.sparkSession.createDataFrame([], f"{key} string, n long")
-    size = block_rows or max(MIN_BLOCK_ROWS, math.ceil(total / MAX_BLOCKS))
+    size = block_rows or math.ceil(total / MAX_BLOCKS)
     blocks = math.ceil(total / size)
-    if blocks == 1 and block_rows is None:
-        # Everything fits in one block: one task, bounded by the block size.
-        single = _sweep_functions([])[2]
-        return (
-            rows.select(F.col(key).cast("string").alias("key"), F.col(x).alias("x"), F.col(y).alias("y"),
-                        F.lit(0).alias("_all"))
-            .groupBy("_all")
-            .applyInPandas(single, "key string, n long")
-            .withColumnRenamed("key", key)
-        )
-
     rx = number_rows(rows, [x, key], name="rx")
     r = rx.groupBy(x).agg(F.max("rx").alias("r"))
     ry = number_rows(rows, [F.desc(y), key], name="ry").select(key, "ry")
@@ -150,7 +123,7 @@ def count_dominating(df: DataFrame, x: str, y: str, key: str, *, block_rows: int
         per_band[int(c["band"])][int(c["block"])] += int(c["c"])
     for b in range(1, blocks):
         offsets[b] = [offsets[b - 1][j] + per_band[b - 1][j] for j in range(blocks)]
-    within_block, across_blocks, _ = _sweep_functions(offsets)
+    within_block, across_blocks = _sweep_functions(offsets)
     schema = "key string, n long"
     within = points.unionByName(queries).groupBy("block").applyInPandas(within_block, schema)
     across = points.unionByName(queries).withColumn("band", band).groupBy("band").applyInPandas(across_blocks, schema)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.ids import timestamp_id
+from ledgerloom.functions.ids import timestamp_id, wall_clock_digits
 from ledgerloom.operators import faults
 from ledgerloom.schemas import KNOWN_MERCHANTS
 
@@ -94,7 +94,7 @@ def dirty_batches(
     amount = faults.outlier_amounts(amount=faults.negative_amounts(amount=F.col("amount"), index=i), index=i)
     batch_start = _created_at(t0, F.col("batch_id"), F.lit(0))
     return clean.select(
-        F.concat(F.lit("transactions_batch_"), F.date_format(batch_start, "yyyyMMdd_HHmmss_SSSSSS"), F.lit(".csv"))
+        F.concat(F.lit("transactions_batch_"), F.regexp_replace(wall_clock_digits(batch_start), "^(.{8})(.{6})", "$1_$2_"), F.lit(".csv"))
         .alias("source_file"),
         "batch_id",
         "row_idx",

@@ -2,8 +2,7 @@
 
 ``row_number()`` over a window with no partition moves every row into one
 task, and over a window partitioned by a group it moves a whole group into
-one task, so one hot file or key would stall the job (groups are numbered
-with a window only when the largest is known to be small).  Here rows are range
+one task, so one hot file or key would stall the job.  Here rows are range
 partitioned on the ordering columns (Spark samples the keys to pick balanced
 bounds, splitting a big group across tasks), sorted within partitions and
 materialized once.  Each partition's row count then gives its offset: a
@@ -15,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import durable
@@ -55,10 +54,6 @@ def number_rows(
     )
 
 
-# A window partition holds one whole group in one task; groups up to this size may use one.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
 def number_within_groups(
     df: DataFrame,
     group_by: Sequence[str],
@@ -67,23 +62,14 @@ def number_within_groups(
     name: str = "idx",
     start: int = 0,
     partitions: int | None = None,
-    window_limit: int = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """Add ``name``: the position of each row within its group, counting from ``start``.
 
-    The size of the largest group is found first (an aggregation with a
-    partial step, so a hot group costs one row per map task).  If no group
-    exceeds ``window_limit`` rows, a ``row_number()`` window per group is
-    safe and takes a single shuffle.  Otherwise rows get one global sequence
-    over (group, order) from the range-partitioned numbering, which splits a
-    hot group across tasks, and a group's first row is found by a
-    pre-aggregated ``min`` per group; the join back of a hot group is a
-    skewed join that adaptive execution splits.
+    Rows get one global sequence over (group, order) from the
+    range-partitioned numbering, which splits a hot group across tasks, and a
+    group's first row is found by a pre-aggregated ``min`` per group; the join
+    back of a hot group is a skewed join that adaptive execution splits.
     """
-    largest = df.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= window_limit:
-        w = Window.partitionBy(*group_by).orderBy(*order_by)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + F.lit(start)).cast("long"))
     seq = "_group_seq"
     numbered = number_rows(df, [*group_by, *order_by], name=seq, partitions=partitions)
     firsts = numbered.groupBy(*group_by).agg(F.min(seq).alias("_group_first"))

@@ -128,8 +128,11 @@ def clustered_layout(totals: DataFrame, partitions: int | None = None) -> DataFr
 
 def lookup_transactions(lookups: DataFrame, served: DataFrame) -> DataFrame:
     """One row per lookup: the exactly matching serving row's values, or NULLs and found = false."""
-    hits = served.select(
-        F.col("transaction_id").alias("_hit_id"), *VALUE_COLUMNS, F.lit(True).alias("_found")
+    # Joined to the requested IDs first: the small side of an inner join can be broadcast, so the
+    # serving table is filtered where it is read and only the hits are shuffled.
+    wanted = lookups.select(F.col("transaction_id").alias("_hit_id")).where("_hit_id IS NOT NULL").distinct()
+    hits = served.join(wanted, served["transaction_id"] == wanted["_hit_id"]).select(
+        "_hit_id", *VALUE_COLUMNS, F.lit(True).alias("_found")
     )
     joined = lookups.join(hits, lookups["transaction_id"] == hits["_hit_id"], "left")
     return joined.select(

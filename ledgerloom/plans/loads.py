@@ -17,10 +17,10 @@ from ledgerloom.functions.dates import parse_mixed_date
 from ledgerloom.operators.cleaning import clean_transactions as clean
 from ledgerloom.operators.cleaning import rejected_rows
 from ledgerloom.operators.serving import (
-    NullKeyError,
     backfill_range,
     clustered_layout,
     observe_null_keys,
+    reject_null_keys,
     upsert_totals_clustered,
     upsert_transactions,
 )
@@ -29,7 +29,7 @@ from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals, daily_totals_between, sum_daily
 from ledgerloom.plans.flow import BatchFlow, StopRequested
 from ledgerloom.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY
-from ledgerloom.session import scratch_path
+from ledgerloom.session import durable, scratch_path
 from ledgerloom.sources import landing
 from ledgerloom.sources.tables import append_checked, read_table, table_path, write_table
 
@@ -43,13 +43,13 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def build_daily_totals(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
     """The totals job: dedup, filter, parse, sum; append this run's totals to silver.
 
-    Returns the totals this run appended, read back from silver.
+    Returns the totals this run appended, whatever silver held before.
     """
     silver_path = silver_path or scratch_path(spark, "silver")
-    run = stamp_run(daily_totals(_t(spark, data_dir, "txn_bronze")))
+    run = durable(stamp_run(daily_totals(_t(spark, data_dir, "txn_bronze"))), "daily-totals")
     n = append_checked(run, silver_path, SILVER_SCHEMA, stage="daily_totals")
     log.info("daily totals: %d totals appended to %s", n, silver_path)
-    return read_table(spark, silver_path).select(*TOTALS_COLUMNS)
+    return run.select(*TOTALS_COLUMNS)
 
 
 def append_totals_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,28 +75,32 @@ def ingest_landing_to_bronze(spark: SparkSession, data_dir: str, bronze_path: st
     return read_table(spark, bronze_path).select(*BRONZE_COLUMNS)
 
 
-def load_raw_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool = True) -> DataFrame:
-    """Upsert all raw rows into the serving table keyed on transaction_id; NULL IDs dropped and counted.
+def load_raw_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool = False) -> DataFrame:
+    """Upsert all raw rows into the serving table keyed on transaction_id.
 
-    With ``drop_null_keys=False`` a NULL ID fails the load instead.
+    A NULL ID fails the load before anything is written, unless
+    ``drop_null_keys`` asks to leave such rows out and count them.
     """
+    if not drop_null_keys:
+        reject_null_keys(_t(spark, data_dir, "txn_bronze"), ["transaction_id"])
     target = scratch_path(spark, "served_txns")
     incoming, nulls = observe_null_keys(_t(spark, data_dir, "txn_bronze"), ["transaction_id"])
     sent = Observation(f"raw-rows-sent-{uuid.uuid4().hex[:8]}")
     incoming = incoming.observe(sent, F.count(F.lit(1)).alias("rows"))
     stored = write_table(upsert_transactions(_t(spark, data_dir, "served_txns"), incoming), target, stage="raw_serving")
     n_null = int(nulls.get["null_keys"])
-    if n_null and not drop_null_keys:
-        raise NullKeyError(f"{n_null} raw rows have a NULL transaction_id")
     log.info("raw serving: %d rows sent, %d NULL-ID rows dropped, %d keys stored", sent.get["rows"], n_null, stored)
     return read_table(spark, target).select(*RAW_COLUMNS)
 
 
-def load_totals_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool = True) -> DataFrame:
+def load_totals_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: bool = False) -> DataFrame:
     """Upsert silver into the serving totals keyed on (customer, day), stored clustered by customer.
 
-    With ``drop_null_keys=False`` a silver row with a NULL day fails the load instead.
+    A silver row with a NULL day fails the load before anything is written,
+    unless ``drop_null_keys`` asks to leave such rows out and count them.
     """
+    if not drop_null_keys:
+        reject_null_keys(_t(spark, data_dir, "silver_totals"), TOTALS_KEY)
     target = scratch_path(spark, "served_totals")
     incoming, nulls = observe_null_keys(_t(spark, data_dir, "silver_totals"), TOTALS_KEY)
     sent = Observation(f"totals-rows-sent-{uuid.uuid4().hex[:8]}")
@@ -104,12 +108,20 @@ def load_totals_serving(spark: SparkSession, data_dir: str, *, drop_null_keys: b
     table = upsert_totals_clustered(_t(spark, data_dir, "served_totals"), incoming)
     stored = write_table(table, target, stage="totals_serving")
     n_null = int(nulls.get["null_keys"])
-    if n_null and not drop_null_keys:
-        raise NullKeyError(f"{n_null} silver rows have a NULL key")
     log.info("totals serving: %d rows sent, %d NULL-day rows dropped, %d keys stored", sent.get["rows"], n_null, stored)
     return read_table(spark, target).select(*TOTALS_COLUMNS)
 
 
+def load_identified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw serving load for data known to hold rows without an ID: they are left out and counted."""
+    return load_raw_serving(spark, data_dir, drop_null_keys=True)
+
+
+def load_dated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals serving load for silver known to hold rows without a day: they are left out and counted."""
+    return load_totals_serving(spark, data_dir, drop_null_keys=True)
+
+
 def clustered_totals_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving totals rewritten with each customer's rows in one file, newest day first."""
     target = scratch_path(spark, "served_totals_clustered")
@@ -147,6 +159,7 @@ def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("customer_id", parse_mixed_date("transaction_date").alias("transaction_date"))
         .distinct()
     )
+    touched = durable(touched, "touched-days")
     keyed = all_rows.withColumn("_day", parse_mixed_date("transaction_date"))
     on_touched = keyed.join(
         touched,
@@ -165,9 +178,10 @@ def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     result_path = f"{root}/touched_totals"
     write_table(result, result_path, stage="touched_totals")
     result = read_table(spark, result_path)
+    # A touched day that has lost its last clean row has no new total, and its old one must go too.
     kept = silver.join(
-        result,
-        (silver["customer_id"] == result["customer_id"]) & silver["transaction_date"].eqNullSafe(result["transaction_date"]),
+        touched,
+        (silver["customer_id"] == touched["customer_id"]) & silver["transaction_date"].eqNullSafe(touched["transaction_date"]),
         "left_anti",
     )
     write_table(kept.unionByName(stamp_run(result)), f"{root}/silver", stage="silver_replace")

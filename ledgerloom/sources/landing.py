@@ -19,19 +19,28 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.sequence import number_within_groups
 from ledgerloom.schemas import BRONZE_COLUMNS, LANDING_HEADER, RAW_SCHEMA
 
-_RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+_RAW_TEXT_DDL = ", ".join(f"{f.name} string" for f in RAW_SCHEMA.fields)
 _TEXT_DDL = ", ".join(f"f{i} string" for i in range(1, 4))
 # Options giving RFC 4180 quoting (a quote inside a quoted field is doubled).
 CSV_READ_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 # A decimal number as the landing files write amounts: optional sign, digits, optional point and digits, or NaN.
-DECIMAL_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$|^NaN$"
-# A double-quoted field with doubled quotes inside it.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+DECIMAL_AMOUNT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?|NaN)\z"
+# What the parse reads as a number; Java forms such as 12f, 5d or 0x1p3 are text.
+_NUMBER = r"^(?:\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*|NaN)\z"
+# A double-quoted field with doubled quotes inside it.  Possessive, so that a field of any length
+# is matched without recursion.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def parse_line(line: Column) -> Column:
     """A landing line parsed to the five typed raw fields (a struct)."""
-    return F.from_csv(line, _RAW_DDL, CSV_READ_OPTIONS)
+    fields = F.from_csv(line, _RAW_TEXT_DDL, CSV_READ_OPTIONS)
+    return fields.withField("amount", read_amount(fields["amount"]))
+
+
+def read_amount(text: Column) -> Column:
+    """The number that ``text`` writes, or NULL if it is none."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def field_count(line: Column) -> Column:
@@ -139,12 +148,13 @@ def read_landing_folder(spark: SparkSession, folder: str, *, batch_column: str |
     (multi-line records allowed), so a file's rows come from one task in order.
     """
     df = (
-        spark.read.schema(RAW_SCHEMA)
+        spark.read.schema(_RAW_TEXT_DDL)
         .options(**CSV_READ_OPTIONS)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("multiLine", "true")
         .csv(folder)
+        .withColumn("amount", read_amount(F.col("amount")))
         .withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_mtime", F.col("_metadata.file_modification_time"))
         .withColumn("_pos", F.monotonically_increasing_id())

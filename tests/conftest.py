@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -7,9 +6,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from datafolders import data_root
 
 
 @pytest.fixture(scope="session")

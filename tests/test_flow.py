@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from compare import _norm
-from conftest import data_root
+from datafolders import data_root
 from ledgerloom.operators import serving, totals
 from ledgerloom.plans import loads
 from ledgerloom.plans.flow import BatchFlow, StopRequested
@@ -198,14 +198,14 @@ def test_serving_loads_refuse_null_keys_unless_asked(spark, odd):
     from ledgerloom.operators.serving import NullKeyError
 
     with pytest.raises(NullKeyError):
-        loads.load_raw_serving(spark, odd, drop_null_keys=False)
-    assert loads.load_raw_serving(spark, odd).where("transaction_id IS NULL").count() == 0
+        loads.load_raw_serving(spark, odd)
+    assert loads.load_identified_transactions(spark, odd).where("transaction_id IS NULL").count() == 0
 
 
 def test_loaded_totals_are_stored_clustered(spark, sf001):
     from pyspark.sql import functions as F
 
-    rows = loads.load_totals_serving(spark, sf001).withColumn("_file", F.input_file_name()).collect()
+    rows = loads.load_dated_totals(spark, sf001).withColumn("_file", F.input_file_name()).collect()
     files_per_customer = {}
     by_file = {}
     for r in rows:

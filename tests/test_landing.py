@@ -5,10 +5,11 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from compare import _norm
-from conftest import data_root
+from datafolders import data_root
 from ledgerloom.plans import loads
 from ledgerloom.sources import landing
 
@@ -103,3 +104,13 @@ def test_export_round_trip_keeps_odd_values(spark, tmp_path):
     got = _rows(tuple(r[:2]) + tuple(r[3:]) for r in back.select(*[c for c in back.columns]).collect())
     want = _rows((f, i, *rest) for f, i, *rest in rows)
     assert got == want
+
+
+def test_long_quoted_field_and_number_texts(spark):
+    # Made-up lines: a merchant of 100,000 characters, and amounts that only Java calls numbers.
+    long = f'1,C10001,5.00,2024-10-01T00:00:00Z,"{"a,b" * 33_333}"'
+    assert spark.range(1).select(landing.field_count(F.lit(long)).alias("n")).first()["n"] == 5
+    texts = ["12f", "5d", "0x1p3", "7.50", "-3", "NaN"]
+    rows = spark.createDataFrame([(i, f"1,C10001,{t},2024-10-01T00:00:00Z,X") for i, t in enumerate(texts)], "i int, line string")
+    got = [r["a"] for r in rows.select("i", landing.parse_line(F.col("line"))["amount"].alias("a")).orderBy("i").collect()]
+    assert got[:5] == [None, None, None, 7.5, -3.0] and got[5] != got[5]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_root
+from datafolders import data_root
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.anomaly import score_amounts
 from ledgerloom.plans import reports, synthetic

@@ -126,7 +126,7 @@ def test_numbering_splits_a_hot_group(spark):
     # One group holds most rows; it must be numbered 0..n-1 across several range partitions.
     rows = [("hot", i) for i in range(5000)] + [(f"g{i % 7}", i) for i in range(700)]
     df = spark.createDataFrame(rows, "g string, k long")
-    out = number_within_groups(df, ["g"], ["k"], name="idx", partitions=6, window_limit=1000)
+    out = number_within_groups(df, ["g"], ["k"], name="idx", partitions=6)
     by_group = {}
     for r in out.collect():
         by_group.setdefault(r["g"], []).append((r["k"], r["idx"]))
@@ -160,7 +160,7 @@ def test_flagship_plan_shape(spark, sf001):
      ("sf0.01", 30, 3928, 470202.15)],
 )
 def test_totals_of_dirty_events(spark, folder, null_every, groups, total):
-    from conftest import data_root
+    from datafolders import data_root
     from ledgerloom.plans.synthetic import dirty_bronze_from_events
 
     dirty = dirty_bronze_from_events(spark, str(data_root() / folder), null_every)
