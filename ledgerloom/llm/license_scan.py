@@ -41,8 +41,8 @@ TEMPLATES = {
 RARE_WORDS = 6
 # Share of those words that must agree on one place.
 MIN_AGREEMENT = 0.5
-_NO_PLACES = F.array().cast("array<struct<start:int,label:string>>")
-_NO_WORDS = F.array().cast("array<struct<label:string,word:string,positions:array<int>>>")
+_PLACES = "array<struct<start:int,label:string>>"
+_WORDS = "array<struct<label:string,word:string,positions:array<int>>>"
 
 
 def _phrase_starts(phrase: str) -> Column:
@@ -53,6 +53,10 @@ def _phrase_starts(phrase: str) -> Column:
     return F.transform(F.filter(last, lambda i: (i >= len(parts) - 1) & matches(i)), lambda i: i - (len(parts) - 1))
 
 
+def _none(kind: str) -> Column:
+    return F.array().cast(kind)
+
+
 def _all(conditions: list[Column]) -> Column:
     out = conditions[0]
     for c in conditions[1:]:
@@ -67,7 +71,7 @@ def _holds(phrase: str) -> Column:
 
 def _places(phrase: str, label: str) -> Column:
     found = F.transform(_phrase_starts(phrase), lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
-    return F.when(_holds(phrase), found).otherwise(_NO_PLACES)
+    return F.when(_holds(phrase), found).otherwise(_none(_PLACES))
 
 
 def _template_words(label: str, text: str) -> Column:
@@ -92,10 +96,10 @@ def scan_licenses(docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES,
     vocabulary = sorted({w for text, _ in templates.values() for w in text.split()} | {w for p in phrases for w in p.split()})
     read = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words(F.col("text")).alias("w"))
     known = read.withColumn("known", F.array_intersect("w", F.lit(vocabulary)))
-    places = F.concat(_NO_PLACES, *[_places(phrase, label) for phrase, label in phrases.items()])
+    places = F.concat(_none(_PLACES), *[_places(phrase, label) for phrase, label in phrases.items()])
     # Where a template's key phrase stands, the places of its words are needed later.
-    quotes = F.concat(_NO_WORDS, *[
-        F.when(_holds(key) & (F.size(_phrase_starts(key)) > 0), _template_words(label, text)).otherwise(_NO_WORDS)
+    quotes = F.concat(_none(_WORDS), *[
+        F.when(_holds(key) & (F.size(_phrase_starts(key)) > 0), _template_words(label, text)).otherwise(_none(_WORDS))
         for label, (text, key) in templates.items()])
     seen = durable(known.select("doc_id", "text_key", F.size("w").cast("long").alias("n_words"), "known",
                                 places.alias("places"), quotes.alias("quotes")), "licence-words")

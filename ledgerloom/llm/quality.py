@@ -24,10 +24,7 @@ ROUNDS = 3
 FIT_PARTITIONS = 6
 CONFIDENT = 0.95
 MIN_SCORE = 0.5
-_TEXT = HashingTF(inputCol="_q_tokens", outputCol="_q_counts", numFeatures=1 << 15)
-_SCALED = Normalizer(inputCol="_q_counts", outputCol="_q_text")
 _NUMBERS = ["_q_length", "_q_words", "_q_word_length", "_q_distinct", "_q_line_length"]
-_META = FeatureHasher(inputCols=["_q_source", "_q_lang", *_NUMBERS], outputCol="_q_meta", numFeatures=1 << 10)
 
 
 def _features(docs: DataFrame) -> DataFrame:
@@ -45,7 +42,10 @@ def _features(docs: DataFrame) -> DataFrame:
         "_q_distinct": F.size(F.array_distinct("_q_words_in")) / n,
         "_q_line_length": log(n / (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1)),
     })
-    return _META.transform(_SCALED.transform(_TEXT.transform(split)))
+    counts = HashingTF(inputCol="_q_tokens", outputCol="_q_counts", numFeatures=1 << 15)
+    scaled = Normalizer(inputCol="_q_counts", outputCol="_q_text")
+    meta = FeatureHasher(inputCols=["_q_source", "_q_lang", *_NUMBERS], outputCol="_q_meta", numFeatures=1 << 10)
+    return meta.transform(scaled.transform(counts.transform(split)))
 
 
 def _sure(column: str) -> Column:
