@@ -15,7 +15,7 @@ least its ``y``.  Pairing rows would grow with the square of the input; here
 
 Both sweeps run in ``applyInPandas`` over one block or one band, whose size
 is bounded by the block size, with a Fenwick tree in plain Python.  An
-input that fits in a single block is swept in one task directly.  The only
+input size does not change the method.  The only
 data that passes through the driver is the band-by-block count table, at
 most ``MAX_BLOCKS`` squared numbers whatever the input size.
 """
