@@ -6,8 +6,9 @@ from mergeable quantile sketches, so the hottest customer is summarized per
 map task before the shuffle.  A transaction is anomalous when its amount is
 not a positive number or lies above the upper fence
 ``q75 + fence * (q75 - q25)`` in log space: a thousandfold outlier sits
-about three decades above typical spending.  Customers with too few clean
-rows fall back to the quartiles of all clean rows.
+about three decades above typical spending.  A customer's quartiles are
+blended with those of all clean rows, by how many clean rows the customer
+has, so scores change gradually as a customer's history grows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ledgerloom.operators.cleaning import clean_transactions
 from ledgerloom.session import durable
 
 
-def fit_spending(bronze: DataFrame, min_rows: int = 5, accuracy: int = 1000) -> tuple[DataFrame, DataFrame]:
+def fit_spending(bronze: DataFrame, accuracy: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Per-customer and overall quartiles of log10 amount over clean rows, from one pass.
 
     A rollup over customer_id gives each customer's quartiles and the overall
@@ -36,8 +37,8 @@ def fit_spending(bronze: DataFrame, min_rows: int = 5, accuracy: int = 1000) ->
         ),
         "spending_model",
     )
-    per_customer = fitted.where((F.col("_overall") == 0) & (F.col("_n") >= min_rows)).select(
-        "customer_id", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
+    per_customer = fitted.where(F.col("_overall") == 0).select(
+        "customer_id", F.col("_n").alias("n_clean"), F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
     overall = fitted.where(F.col("_overall") == 1).select(
         F.col("_q")[0].alias("g25"), F.col("_q")[1].alias("g50"), F.col("_q")[2].alias("g75")
@@ -46,20 +47,24 @@ def fit_spending(bronze: DataFrame, min_rows: int = 5, accuracy: int = 1000) ->
 
 
 def score_amounts(
-    bronze: DataFrame, fence: float = 2.0, min_rows: int = 5, history: DataFrame | None = None
+    bronze: DataFrame, fence: float = 2.0, prior_rows: float = 5.0, history: DataFrame | None = None
 ) -> DataFrame:
     """Every distinct raw row with its customer's typical amount, a log-ratio score and an anomaly flag.
 
     The model is fitted on ``history`` (by default the scored rows themselves).
+    The quartiles of all customers count as much as ``prior_rows`` rows of
+    the customer's own; an unknown customer is judged by them alone.
     """
-    per_customer, overall = fit_spending(bronze if history is None else history, min_rows)
+    per_customer, overall = fit_spending(bronze if history is None else history)
     g = overall.first()
     g25, g50, g75 = (g["g25"], g["g50"], g["g75"]) if g is not None else (None, None, None)
     rows = bronze.select("source_file", "row_idx", "transaction_id", "customer_id", "amount").distinct()
     scored = rows.join(per_customer, "customer_id", "left")
-    q25 = F.coalesce("q25", F.lit(g25))
-    q50 = F.coalesce("q50", F.lit(g50))
-    q75 = F.coalesce("q75", F.lit(g75))
+    own = F.col("n_clean") / (F.col("n_clean") + prior_rows)
+    q25, q50, q75 = (
+        F.coalesce(F.col(name) * own + F.lit(overall_value) * (1 - own), F.lit(overall_value))
+        for name, overall_value in (("q25", g25), ("q50", g50), ("q75", g75))
+    )
     upper = q75 + F.lit(fence) * (q75 - q25)
     usable = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.col("amount") > 0)
     log_amount = F.when(usable, F.log10("amount"))

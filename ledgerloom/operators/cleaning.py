@@ -73,16 +73,15 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     joined = distinct.join(firsts, distinct["transaction_id"].eqNullSafe(firsts["transaction_id"])).select(
         distinct["*"], "_first"
     )
-    is_first = F.struct(*ARRIVAL_COLUMNS) == F.col("_first")
-    labelled = joined.withColumn("_is_first", is_first)
-    duplicates = labelled.withColumn(
-        "_dups", F.when(F.col("_is_first"), F.col("n_copies") - 1).otherwise(F.col("n_copies"))
+    survives = (F.struct(*ARRIVAL_COLUMNS) == F.col("_first")).cast("long")
+    fault = F.when(~positive_amount(), F.lit("bad_amount")).when(~is_valid(), F.lit("no_customer"))
+    # Each distinct row says itself how many of its copies go for which reason, so the join is planned once.
+    dropped = F.array(
+        F.struct(F.lit("duplicate").alias("reason"), (F.col("n_copies") - survives).alias("n")),
+        F.struct(fault.alias("reason"), F.when(fault.isNotNull(), survives).otherwise(0).alias("n")),
     )
-    dup_rows = expand_copies(duplicates, "_dups").withColumn("reason", F.lit("duplicate"))
-    head_rows = labelled.where(F.col("_is_first") & ~is_valid()).withColumn(
-        "reason", F.when(~positive_amount(), F.lit("bad_amount")).otherwise(F.lit("no_customer"))
-    )
-    return dup_rows.select(*BRONZE_COLUMNS, "reason").unionByName(head_rows.select(*BRONZE_COLUMNS, "reason"))
+    counted = joined.select(*BRONZE_COLUMNS, F.explode(dropped).alias("_out")).select(*BRONZE_COLUMNS, "_out.*")
+    return expand_copies(counted, "n").select(*BRONZE_COLUMNS, "reason")
 
 
 # SQL cross-checks (DuckDB, over a view named txn_bronze).

@@ -34,9 +34,7 @@ def expand_copies(df: DataFrame, count: str, chunk: int = COPY_CHUNK, index: str
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / chunk).cast("long")))
     )
     # Chunks of a big row go to different tasks, and so do the same chunks of different rows.
-    big = with_chunks.where(F.col(count) > chunk).repartition("_chunk", *df.columns)
-    small = with_chunks.where(F.col(count) <= chunk)
-    spread = small.unionByName(big)
+    spread = with_chunks.repartition("_chunk", *df.columns)
     in_chunk = F.least(F.lit(chunk).cast("long"), F.col(count) - F.col("_chunk") * chunk)
     out = spread.withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
     if index:

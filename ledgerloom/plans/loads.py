@@ -47,7 +47,7 @@ def build_daily_totals(spark: SparkSession, data_dir: str, silver_path: str | No
     """
     silver_path = silver_path or scratch_path(spark, "silver")
     run = durable(stamp_run(daily_totals(_t(spark, data_dir, "txn_bronze"))), "daily-totals")
-    n = append_checked(run, silver_path, SILVER_SCHEMA, stage="daily_totals")
+    n = append_checked(run, silver_path, SILVER_SCHEMA, stage="daily_totals", reads=[table_path(data_dir, "txn_bronze")])
     log.info("daily totals: %d totals appended to %s", n, silver_path)
     return run.select(*TOTALS_COLUMNS)
 
@@ -71,7 +71,14 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_landing_to_bronze(spark: SparkSession, data_dir: str, bronze_path: str | None = None) -> DataFrame:
     """Parse every landing file with the fixed schema and overwrite bronze with all of it, uncleaned."""
     bronze_path = bronze_path or scratch_path(spark, "bronze")
-    write_table(landing.parse_landing_lines(_t(spark, data_dir, "landing_lines")), bronze_path, stage="bronze")
+    write_table(landing.parse_landing_lines(_t(spark, data_dir, "landing_lines")), bronze_path, stage="bronze",
+                reads=[table_path(data_dir, "landing_lines")])
+    return read_table(spark, bronze_path).select(*BRONZE_COLUMNS)
+
+
+def ingest_landing_folder(spark: SparkSession, folder: str, bronze_path: str) -> DataFrame:
+    """Read every landing CSV file under ``folder`` and overwrite the bronze table with all of it, uncleaned."""
+    write_table(landing.read_landing_folder(spark, folder), bronze_path, stage="bronze", reads=[folder])
     return read_table(spark, bronze_path).select(*BRONZE_COLUMNS)
 
 

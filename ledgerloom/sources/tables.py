@@ -1,16 +1,18 @@
 """Tables on a file system: read, overwrite, append with a schema check.
 
 Tables default to Parquet; any format Spark can load by name (for example
-``delta`` where its jars are present) can be passed instead.  Writes never
+``delta`` where its jars are present) can be passed instead.  A write must not
 go to a path that the written DataFrame is reading: on plain Parquet that
-fails and destroys the data, so new versions go to a new path.
+fails and destroys the data.  Jobs name the tables they read, and new versions
+of a table go to a new path.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,19 +45,12 @@ def try_read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         raise
 
 
-def _input_paths(df: DataFrame) -> set[str]:
-    try:
-        return {p.rstrip("/") for p in df.inputFiles()}
-    except Exception:
-        return set()
-
-
-def _check_target(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
-    for src in _input_paths(df):
-        bare = src.split(":", 1)[-1] if src.startswith("file:") else src
-        if bare == target or bare.startswith(target + "/") or src.startswith(target + "/"):
-            raise ValueError(f"refusing to write {path}: the rows being written are read from it")
+def _check_target(path: str, reads: Iterable[str]) -> None:
+    """Raise ValueError if ``path`` is, lies in or holds one of the paths in ``reads``."""
+    bare = lambda p: re.sub(r"^file:/+", "/", p).rstrip("/") + "/"
+    for source in reads:
+        if bare(source).startswith(bare(path)) or bare(path).startswith(bare(source)):
+            raise ValueError(f"refusing to write {path}: the rows being written are read from {source}")
 
 
 def check_schema(df: DataFrame, expected: StructType) -> None:
@@ -68,32 +63,42 @@ def check_schema(df: DataFrame, expected: StructType) -> None:
 
 def write_table(
     df: DataFrame,
-    path: str,
+    path: str | None = None,
     *,
     mode: str = "overwrite",
     fmt: str = "parquet",
     stage: str | None = None,
     partition_by: Iterable[str] = (),
+    options: Mapping[str, str] | None = None,
+    reads: Iterable[str] = (),
 ) -> int:
-    """Write ``df`` to ``path`` and return the number of rows written, counted during the write."""
-    _check_target(df, path)
+    """Write ``df`` and return the number of rows written, counted during the write.
+
+    ``options`` go to the format's writer; a format that finds its table by
+    options alone (a keyed store's namespace and table) needs no ``path``.
+    ``reads`` names the tables that ``df`` is computed from: writing over one
+    of them is refused.
+    """
+    if path is not None:
+        _check_target(path, reads)
     obs = Observation(f"{stage or 'write'}-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.format(fmt).mode(mode)
+    writer = observed.write.format(fmt).options(**(options or {})).mode(mode)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)
     rows = int(obs.get["rows"])
-    log.info("%s: wrote %d rows to %s", stage or "write", rows, path)
+    log.info("%s: wrote %d rows to %s", stage or "write", rows, path or fmt)
     return rows
 
 
-def append_checked(df: DataFrame, path: str, expected: StructType, *, fmt: str = "parquet", stage: str | None = None) -> int:
+def append_checked(df: DataFrame, path: str, expected: StructType, *, fmt: str = "parquet", stage: str | None = None,
+                   reads: Iterable[str] = ()) -> int:
     """Append to the table at ``path`` after checking ``df`` against its schema (or ``expected`` if absent)."""
     existing = try_read_table(df.sparkSession, path, fmt)
     check_schema(df, existing.schema if existing is not None else expected)
-    return write_table(df, path, mode="append", fmt=fmt, stage=stage)
+    return write_table(df, path, mode="append", fmt=fmt, stage=stage, reads=reads)
 
 
 # Serving tables as catalog DDL: the raw table keyed on transaction_id and the

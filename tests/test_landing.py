@@ -114,3 +114,29 @@ def test_long_quoted_field_and_number_texts(spark):
     rows = spark.createDataFrame([(i, f"1,C10001,{t},2024-10-01T00:00:00Z,X") for i, t in enumerate(texts)], "i int, line string")
     got = [r["a"] for r in rows.select("i", landing.parse_line(F.col("line"))["amount"].alias("a")).orderBy("i").collect()]
     assert got[:5] == [None, None, None, 7.5, -3.0] and got[5] != got[5]
+
+
+def test_folder_of_csv_files_is_loaded_and_never_overwritten(spark, tmp_path):
+    from ledgerloom.plans.loads import ingest_landing_folder
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    header = "transaction_id,customer_id,amount,timestamp,merchant"
+    # Rows made up for this test.
+    (folder / "a.csv").write_text(f'{header}\n1,C10001,5.00,2024-10-01T00:00:00Z,"A, B"\n2,,x,,\n')
+    (folder / "b.csv").write_text(f"{header}\n3,C10002,7.50,01/10/2024 10:00,STORE_23\n")
+    rows = ingest_landing_folder(spark, str(folder), str(tmp_path / "bronze")).orderBy("source_file", "row_idx").collect()
+    assert [(r["source_file"], r["row_idx"], r["transaction_id"], r["customer_id"], r["amount"], r["merchant"]) for r in rows] == [
+        ("a.csv", 0, "1", "C10001", 5.0, "A, B"), ("a.csv", 1, "2", None, None, None), ("b.csv", 0, "3", "C10002", 7.5, "STORE_23")]
+    with pytest.raises(ValueError, match="refusing"):
+        ingest_landing_folder(spark, str(folder), str(folder))
+    assert (folder / "a.csv").exists()
+
+
+def test_writer_options_reach_the_format(spark, tmp_path):
+    from ledgerloom.sources.tables import write_table
+
+    # The path travels as an option, as the table name of a keyed store would.
+    target = str(tmp_path / "out")
+    assert write_table(spark.range(3), fmt="csv", options={"path": target, "header": "true"}) == 3
+    assert spark.read.option("header", "true").csv(target).columns == ["id"]
