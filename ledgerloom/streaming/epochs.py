@@ -22,7 +22,7 @@ def write_epoch(df: DataFrame, root: str, name: str, epoch: int) -> None:
 def read_epochs(
     spark: SparkSession, root: str, name: str, before: int | None = None, schema: str | None = None
 ) -> DataFrame | None:
-    """All committed epochs of ``name`` (only those before ``before`` if given), with an ``epoch`` column."""
+    """All written epochs of ``name`` (only those before ``before`` if given), with an ``epoch`` column."""
     path = f"{root.rstrip('/')}/{name}"
     if schema is None:
         df = try_read_table(spark, path)
@@ -37,10 +37,3 @@ def read_epochs(
     if df is None:
         return None
     return df.where(F.col("epoch") < before) if before is not None else df
-
-
-def committed_epochs(spark: SparkSession, root: str, name: str, last_batch: int | None) -> DataFrame | None:
-    """Epochs up to the stream's last committed batch id."""
-    if last_batch is None:
-        return None
-    return read_epochs(spark, root, name, before=last_batch + 1)

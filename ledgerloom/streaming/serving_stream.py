@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,30 +93,27 @@ _PREV_TYPE = (
     "struct<epoch: long, arrival: struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
     "customer_id: string, amount: double, day: date, valid: boolean>"
 )
-# Beyond this many distinct partition values in one batch, a batch reads the whole table instead.
-MAX_PRUNED_PARTITIONS = 10_000
+# Days from 1970 to 2099 have a partition each and everything else shares one, so there are at most 48,361.
+_CALENDAR_DAY = r"\A(?:19[7-9]|20[0-9])[0-9](?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
+
+
+def _day_partition(digits: Column) -> Column:
+    """The partition of a text that starts with a day as ``yyyyMMdd``."""
+    # A letter in front keeps the value non-numeric, so it reads back as written.
+    return F.when(digits.rlike(_CALENDAR_DAY), F.concat(F.lit("d"), F.substring(digits, 1, 8))).otherwise("other")
 
 
 def _id_key(df: DataFrame) -> DataFrame:
-    """Key columns for IDs: the creation-day prefix (the partition), the text, and whether it is NULL."""
+    """Key columns for IDs: the partition of their creation day, the text, and whether it is NULL."""
     tid = F.col("transaction_id")
-    # A letter in front keeps the partition value non-empty and non-numeric, so it reads back as written.
-    day = F.concat(F.lit("d"), F.coalesce(F.substring(tid, 1, 8), F.lit("")))
-    return df.withColumn("_id_day", day).withColumn(
+    return df.withColumn("_id_day", _day_partition(tid)).withColumn(
         "_id_key", F.coalesce(tid, F.lit(""))
     ).withColumn("_id_null", tid.isNull())
 
 
 def _partition_filter(df: DataFrame, batch_values: DataFrame, column: str) -> DataFrame:
     """Restrict ``df`` to the partitions whose ``column`` value occurs in ``batch_values``."""
-    values = batch_values.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return df
-    wanted = [r[0] for r in values]
-    cond = F.col(column).isin([v for v in wanted if v is not None]) if any(v is not None for v in wanted) else F.lit(False)
-    if any(v is None for v in wanted):
-        cond = cond | F.col(column).isNull()
-    return df.where(cond)
+    return df.where(F.col(column).isin([r[0] for r in batch_values.select(column).distinct().collect()]))
 
 
 class DailyTotalsStream:
@@ -129,10 +126,10 @@ class DailyTotalsStream:
     the kept one replaces it, taking the old copy's contribution back out of
     its day; any other copy is ignored.
 
-    Kept copies are stored partitioned by the ID's creation-day prefix (an
-    ID starts with the time it was created, and every copy of an ID has the
-    same prefix), so a batch reads only the partitions of the days its own
-    IDs carry.  Per-key changes (finite sum, NaN rows, rows) are stored by
+    Kept copies are stored partitioned by the ID's creation day (an ID starts
+    with the time it was created, so its copies share a partition; IDs that
+    do not start with a day share one too), and a batch reads only the
+    partitions that its own IDs fall into.  Per-key changes (finite sum, NaN rows, rows) are stored by
     day, and each batch logs the new totals of the keys it touched: late
     rows change old days, with no watermark and nothing dropped.
     """
@@ -192,13 +189,13 @@ class DailyTotalsStream:
             .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("nan_rows").alias("nan_rows"),
                  F.sum("n_rows").alias("n_rows"))
         )
-        deltas.write.mode("overwrite").partitionBy("transaction_date").parquet(f"{self.root}/deltas/epoch={epoch}")
+        deltas = deltas.withColumn("_day", _day_partition(F.date_format("transaction_date", "yyyyMMdd")))
+        deltas.write.mode("overwrite").partitionBy("_day").parquet(f"{self.root}/deltas/epoch={epoch}")
         changes.unpersist()
         cand.unpersist()
 
-        touched = read_epochs(self.spark, self.root, "deltas").where(F.col("epoch") == epoch).select(*TOTALS_KEY)
-        history = _partition_filter(read_epochs(self.spark, self.root, "deltas", before=epoch + 1), touched,
-                                    "transaction_date")
+        touched = read_epochs(self.spark, self.root, "deltas").where(F.col("epoch") == epoch).select(*TOTALS_KEY, "_day")
+        history = _partition_filter(read_epochs(self.spark, self.root, "deltas", before=epoch + 1), touched, "_day")
         key = (history["customer_id"] == touched["customer_id"]) & history["transaction_date"].eqNullSafe(
             touched["transaction_date"]
         )
