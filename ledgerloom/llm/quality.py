@@ -4,11 +4,16 @@ One classifier sees the words of a text, the other only its metadata: source,
 language, length and layout.  Both start from labelled documents.  In each
 round either one labels the unlabelled documents it is sure about, and the
 other learns from them too.  At the end both are calibrated on labelled
-documents kept aside and their odds are combined.
+documents kept aside and their odds are combined.  Toxic documents are often
+well written, so toxicity is learned as a target of its own, from whole words
+and word stems, and a document must pass on both.
 """
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -24,7 +29,10 @@ ROUNDS = 3
 FIT_PARTITIONS = 6
 CONFIDENT = 0.95
 MIN_SCORE = 0.5
+# So many first letters stand for all inflected forms of a word.
+STEM = 4
 _NUMBERS = ["_q_length", "_q_words", "_q_word_length", "_q_distinct", "_q_line_length"]
+_NO_LETTERS = r"[^\p{L}\p{M}]+"
 
 
 def _features(docs: DataFrame) -> DataFrame:
@@ -42,6 +50,11 @@ def _features(docs: DataFrame) -> DataFrame:
         "_q_distinct": F.size(F.array_distinct("_q_words_in")) / n,
         "_q_line_length": log(n / (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1)),
     })
+    # One insult makes a long text toxic too, so here a word counts by being there, not by its share.
+    split = split.withColumn("_q_said", F.array_distinct(F.split(F.lower(text), _NO_LETTERS)))
+    split = split.withColumn("_q_said", F.array_union("_q_said", F.transform("_q_said", lambda w: F.concat(F.left(w, F.lit(STEM)), F.lit("-")))))
+    said = HashingTF(inputCol="_q_said", outputCol="_q_vocabulary", numFeatures=1 << 18, binary=True)
+    split = said.transform(split).drop("_q_said")
     counts = HashingTF(inputCol="_q_tokens", outputCol="_q_counts", numFeatures=1 << 15)
     scaled = Normalizer(inputCol="_q_counts", outputCol="_q_text")
     meta = FeatureHasher(inputCols=["_q_source", "_q_lang", *_NUMBERS], outputCol="_q_meta", numFeatures=1 << 10)
@@ -53,7 +66,8 @@ def _sure(column: str) -> Column:
 
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=view, labelCol="label", maxIter=12, regParam=1e-3,
+    # Scaled to one spread, rare words would weigh most and be learned by heart.
+    return LogisticRegression(featuresCol=view, labelCol="label", maxIter=12, regParam=1e-3, standardization=view != "_q_vocabulary",
                               rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_p", predictionCol=f"{view}_is").fit(rows.coalesce(FIT_PARTITIONS))
 
 
@@ -68,35 +82,29 @@ def _calibration(held: DataFrame, model: LogisticRegressionModel, view: str) ->
     return float(line.coefficients[0]), float(line.intercept)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, *, sample_docs: int = SAMPLE_DOCS, rounds: int = ROUNDS,
-                  score: str = "score") -> DataFrame:
-    """``docs`` with a ``score`` from 0 (poor) to 1 (good) for every document.
+class _Judge(NamedTuple):
+    """Two trained views of one target with the slope and intercept of each, and the log odds of the target before any text is read."""
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); NULLs are ignored and
-    of contradicting labels the majority counts.  A NULL text is scored as an
-    empty one.  With labels of one kind only, or none, nothing can be learned
-    and every score is the share of good labels (1 without labels).
-    """
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.avg("quality").alias("_quality")).where("_quality <> 0.5")
-    rows = docs.select("doc_id", "text", "source", "lang").where("doc_id is not null")
-    marked = rows.select("doc_id").distinct().join(known, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", F.round("_quality").alias("label"), (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)).alias("at"))
-    marked = durable(marked, "labelled-ids")
-    counts = marked.agg(F.count("label").alias("known"), F.sum("label").alias("good"), F.count(F.lit(1)).alias("all")).first()
-    if not counts["known"] or counts["good"] in (0, counts["known"]):
-        return docs.withColumn(score, F.lit(float(counts["good"] / counts["known"]) if counts["known"] else 1.0))
-    share = F.when(F.col("label").isNotNull(), sample_docs / counts["known"]).otherwise(
-        sample_docs / max(counts["all"] - counts["known"], 1))
-    chosen = marked.where(F.col("at") < share)
-    sample = _features(rows.join(F.broadcast(chosen), "doc_id")).select("doc_id", "label", "at", "_q_text", "_q_meta")
-    sample = durable(sample, "quality-sample")
+    views: dict[str, tuple[LogisticRegressionModel, float, float]]
+    prior: float
+
+    def add_chance(self, featured: DataFrame, column: str) -> DataFrame:
+        """``featured`` with the chance that the target holds."""
+        total = F.lit(-self.prior)
+        columns = featured.columns
+        for view, (model, slope, intercept) in self.views.items():
+            featured = model.transform(featured)
+            total = total + _second(f"{view}_raw") * slope + intercept
+        return featured.select(*[f"`{c}`" for c in columns], (1 / (1 + F.exp(-total))).alias(column))
 
+
+def _co_train(sample: DataFrame, text_view: str, share: float, rounds: int) -> _Judge:
+    """Train the text view and the metadata view on ``label``; ``share`` of all known labels are 1."""
     # A fifth of the labelled documents is kept aside for calibration.
     aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
     held, taught = sample.where(aside & F.col("label").isNotNull()), sample.where(~aside & F.col("label").isNotNull())
     free = sample.where("label is null")
-    views = ("_q_text", "_q_meta")
+    views = (text_view, "_q_meta")
     lessons = {view: taught for view in views}
     for turn in range(rounds):
         models = {view: _fit(lessons[view].select("label", view), view) for view in views}
@@ -105,27 +113,62 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, sample_docs: int = SAMP
         seen = free.drop("label")
         for view, model in models.items():
             seen = model.transform(seen).withColumn(f"{view}_sure", _second(f"{view}_p"))
-        text_says, meta_says = _sure("_q_text_sure"), _sure("_q_meta_sure")
+        text_says, meta_says = _sure(f"{text_view}_sure"), _sure("_q_meta_sure")
         agreed = seen.withColumn("by_text", text_says).withColumn("by_meta", meta_says).where(
             "by_text is null or by_meta is null or by_text = by_meta")
-        agreed = durable(agreed.select("_q_text", "_q_meta", "by_text", "by_meta"), "pseudo-labels")
+        agreed = durable(agreed.select(*views, "by_text", "by_meta"), "pseudo-labels")
         columns = ["label", *views]
         lessons = {
-            "_q_text": taught.select(columns).union(agreed.where("by_meta is not null").select(F.col("by_meta").alias("label"), *views)),
+            text_view: taught.select(columns).union(agreed.where("by_meta is not null").select(F.col("by_meta").alias("label"), *views)),
             "_q_meta": taught.select(columns).union(agreed.where("by_text is not null").select(F.col("by_text").alias("label"), *views)),
         }
+    return _Judge({view: (model, *_calibration(held, model, view)) for view, model in models.items()}, math.log(share / (1 - share)))
+
 
-    prior = counts["good"] / counts["known"]
-    total = -F.log(F.lit(prior / (1 - prior)))
-    scored = _features(docs)
-    for view, model in models.items():
-        slope, intercept = _calibration(held, model, view)
-        scored = model.transform(scored)
-        total = total + _second(f"{view}_raw") * slope + intercept
-    return scored.select(*[f"`{c}`" for c in docs.columns], (1 / (1 + F.exp(-total))).alias(score))
+def _majority(labels: DataFrame, column: str) -> Column:
+    """The label most rows of a document give, NULL if they are even or give none."""
+    mean = F.avg(F.when(F.col(column).isin(0, 1), F.col(column))) if column in labels.columns else F.lit(None).cast("double")
+    return F.when(mean != 0.5, F.round(mean))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, *, sample_docs: int = SAMPLE_DOCS, rounds: int = ROUNDS,
+                  score: str = "score") -> DataFrame:
+    """``docs`` with a ``score`` from 0 (poor or toxic) to 1 (good and harmless) for every document.
+
+    The score is the chance that the document is good or the chance that it is
+    not toxic, whichever is lower.  ``labels`` has ``doc_id``, ``quality`` (0
+    or 1) and, if known, ``toxic`` (0 or 1); NULLs are ignored and of
+    contradicting labels the majority counts.  A NULL text is scored as an
+    empty one.  With labels of one kind only, or none, nothing can be learned
+    and every chance is the share of such labels (good and not toxic without labels).
+    """
+    known = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(
+        _majority(labels, "quality").alias("good"), _majority(labels, "toxic").alias("toxic"))
+    rows = docs.select("doc_id", "text", "source", "lang").where("doc_id is not null")
+    marked = rows.select("doc_id").distinct().join(known, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "good", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)).alias("at"))
+    marked = durable(marked, "labelled-ids")
+    is_known = F.col("good").isNotNull() | F.col("toxic").isNotNull()
+    counts = marked.agg(F.count(F.when(is_known, 1)).alias("known"), F.count(F.lit(1)).alias("all"),
+                        F.avg("good").alias("good"), F.avg("toxic").alias("toxic")).first()
+    shares = {"good": 1.0 if counts["good"] is None else counts["good"], "toxic": counts["toxic"] or 0.0}
+    learned = {target: view for target, view in (("good", "_q_text"), ("toxic", "_q_vocabulary")) if 0 < shares[target] < 1}
+    chance = {target: F.lit(float(share)) for target, share in shares.items()}
+    scored = docs
+    if learned:
+        share = F.when(is_known, sample_docs / max(counts["known"], 1)).otherwise(sample_docs / max(counts["all"] - counts["known"], 1))
+        chosen = marked.where(F.col("at") < share)
+        sample = _features(rows.join(F.broadcast(chosen), "doc_id")).select("doc_id", *shares, "_q_text", "_q_vocabulary", "_q_meta")
+        sample = durable(sample, "quality-sample")
+        scored = _features(docs)
+        for target, view in learned.items():
+            judge = _co_train(sample.select("doc_id", F.col(target).alias("label"), view, "_q_meta"), view, shares[target], rounds)
+            scored = judge.add_chance(scored, f"_q_{target}")
+            chance[target] = F.col(f"_q_{target}")
+    return scored.select(*[f"`{c}`" for c in docs.columns], F.least(chance["good"], 1 - chance["toxic"]).alias(score))
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame, *, min_score: float = MIN_SCORE, **options) -> DataFrame:
-    """``docs`` without the documents that score below ``min_score``, with the same columns."""
+    """``docs`` without the poor and the toxic documents, which score below ``min_score``, with the same columns."""
     scored = score_quality(docs, labels, score="_q_score", **options)
     return scored.where(F.col("_q_score") >= min_score).drop("_q_score")
