@@ -20,6 +20,7 @@ from ledgerloom.llm import (
     mixing,
     quality,
     simhash,
+    whitening,
 )
 from ledgerloom.sources.tables import table_path
 
@@ -92,3 +93,18 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and its group of near duplicates."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the leading components of all, each scaled to variance one.
+
+    ``deviation`` is NULL where it exceeds the range of a long.
+    """
+    vectors = whitening.complete_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(v) / model.total_variance) for v in model.variances]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                       F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
