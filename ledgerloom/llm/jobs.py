@@ -20,6 +20,7 @@ from ledgerloom.llm import (
     mixing,
     quality,
     simhash,
+    source_audit,
     whitening,
 )
 from ledgerloom.sources.tables import table_path
@@ -108,3 +109,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
                        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
                        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms mark each source."""
+    return source_audit.compare_sources(_table(spark, data_dir, "documents")).select("lang", "source", "part", "item", "value", "rank")
