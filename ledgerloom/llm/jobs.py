@@ -21,6 +21,7 @@ from ledgerloom.llm import (
     quality,
     simhash,
     source_audit,
+    token_model,
     whitening,
 )
 from ledgerloom.sources.tables import table_path
@@ -114,3 +115,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and which terms mark each source."""
     return source_audit.compare_sources(_table(spark, data_dir, "documents")).select("lang", "source", "part", "item", "value", "rank")
+
+
+def token_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by a language model learned from six sevenths of them; the rest is held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = token_model.learn_tokens(docs.where(~held_out))
+    return token_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
