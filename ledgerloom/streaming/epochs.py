@@ -1,39 +1,75 @@
-"""Per-micro-batch output folders keyed by batch id."""
+"""What a stream writes batch by batch, keyed by batch id and folded now and then.
+
+Each micro-batch writes one folder, which a replay of the batch overwrites.
+Every so many batches the earlier ones are merged into one table, so that a read
+goes through that table and the batches since, however long the stream has run.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
+from ledgerloom.sources.versions import TableVersions
+
+FOLD_EVERY = 50
+
 
-from ledgerloom.sources.tables import try_read_table
+class EpochLog:
+    """The batches that a stream has written to ``name`` under ``root``.
 
+    ``merge`` turns rows of several batches into fewer rows that mean the
+    same, and keeps their ``epoch`` column.  Without it batches are never folded.
+    A batch folds only batches before it, which are committed and never replayed.
+    """
 
-def epoch_path(root: str, name: str, epoch: int) -> str:
-    return f"{root.rstrip('/')}/{name}/epoch={epoch}"
+    def __init__(self, spark: SparkSession, root: str, name: str, merge: Callable[[DataFrame], DataFrame] | None = None, *,
+                 schema: str | None = None, partition_by: Sequence[str] = (), fold_every: int = FOLD_EVERY):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{name}"
+        self.merge = merge
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self.fold_every = fold_every
+        self.folded = TableVersions(spark, f"{self.path}-folded")
 
+    def _since(self, start: int) -> str:
+        return f"{self.path}/from-{start}"
 
-def write_epoch(df: DataFrame, root: str, name: str, epoch: int) -> None:
-    """Write one micro-batch's output; a replay of the same batch overwrites it."""
-    df.write.mode("overwrite").parquet(epoch_path(root, name, epoch))
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        """Write one batch's rows, in place of those of an earlier attempt; earlier batches are folded first if due."""
+        start = self.folded.latest()[0]
+        if self.merge and epoch - start >= self.fold_every:
+            self.fold(epoch)
+            start = self.folded.latest()[0]
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self._since(start)}/epoch={epoch}")
 
+    def fold(self, before: int) -> None:
+        """Merge all batches before ``before`` into one table, then read that instead of them."""
+        rows = self.read(before)
+        if rows is None or before <= self.folded.latest()[0]:
+            return
+        merged = self.merge(rows)
+        if self.partition_by:
+            # Few files per partition, and several tasks for a large one.
+            merged = merged.hint("rebalance", *self.partition_by)
+        self.folded.publish({"rows": merged}, version=before, partition_by=self.partition_by)
 
-def read_epochs(
-    spark: SparkSession, root: str, name: str, before: int | None = None, schema: str | None = None
-) -> DataFrame | None:
-    """All written epochs of ``name`` (only those before ``before`` if given), with an ``epoch`` column."""
-    path = f"{root.rstrip('/')}/{name}"
-    if schema is None:
-        df = try_read_table(spark, path)
-    else:
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Rows of all batches (only those before ``before`` if given) with their ``epoch``, or None without any."""
+        merged = self.folded.table("rows", self.schema)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         try:
-            df = spark.read.schema(schema).parquet(path)
-            df.schema
+            recent = reader.parquet(self._since(self.folded.latest()[0]))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            df = None
-    if df is None:
-        return None
-    return df.where(F.col("epoch") < before) if before is not None else df
+            recent = None
+        found = [rows.withColumn("epoch", F.col("epoch").cast("long")) for rows in (merged, recent) if rows is not None]
+        if not found:
+            return None
+        rows = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+        return rows if before is None else rows.where(F.col("epoch") < before)

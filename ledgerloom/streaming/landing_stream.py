@@ -3,7 +3,8 @@
 The source is a folder of landing-line Parquet files (file_name, line_no,
 file_modified, line), each holding whole landing files, read oldest first.
 Each micro-batch is parsed like a batch ingest, files already in bronze are
-skipped, and the new rows are appended to bronze as the batch's epoch.
+skipped, and the new rows are appended to bronze as the batch's epoch.  The names
+of loaded files are logged on their own, so that no batch reads bronze again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.schemas import BRONZE_COLUMNS, LANDING_LINE_SCHEMA
 from ledgerloom.session import durable
 from ledgerloom.sources.landing import parse_landing_lines
-from ledgerloom.streaming.epochs import read_epochs, write_epoch
+from ledgerloom.streaming.epochs import EpochLog
 
 log = logging.getLogger("ledgerloom")
 
@@ -38,9 +39,11 @@ class LandingToBronze:
         self.bronze = bronze.select(*BRONZE_COLUMNS)
         # Files bronze held when the stream was set up: one row per file, computed once.
         self.known_files = durable(bronze.select(F.col("source_file").alias("file_name")).distinct(), "known_files")
+        self.rows = EpochLog(spark, root, "bronze_new")
+        self.files = EpochLog(spark, root, "loaded_files", lambda names: names.groupBy("file_name").agg(F.max("epoch").alias("epoch")))
 
-    def appended(self, before: int | None = None) -> DataFrame | None:
-        df = read_epochs(self.spark, self.root, "bronze_new", before)
+    def appended(self) -> DataFrame | None:
+        df = self.rows.read()
         return None if df is None else df.select(*BRONZE_COLUMNS)
 
     def table(self) -> DataFrame:
@@ -50,11 +53,11 @@ class LandingToBronze:
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
         fresh = batch.join(self.known_files, "file_name", "left_anti")
-        earlier = self.appended(before=epoch)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(F.col("source_file").alias("file_name")).distinct(), "file_name", "left_anti")
-        rows = parse_landing_lines(fresh)
-        write_epoch(rows, self.root, "bronze_new", epoch)
+        loaded = self.files.read(before=epoch)
+        if loaded is not None:
+            fresh = fresh.join(loaded.select("file_name"), "file_name", "left_anti")
+        self.rows.write(parse_landing_lines(fresh), epoch)
+        self.files.write(batch.select("file_name").distinct(), epoch)
         log.info("landing stream: batch %d written", epoch)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:

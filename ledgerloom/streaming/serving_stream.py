@@ -10,6 +10,9 @@ a later copy never replaces it.  Totals are sums of kept rows, which never
 change, so summing per-key deltas is exact: late rows simply add to old
 days, with no watermark and nothing dropped.  Each batch reads only the
 partitions of seen IDs and deltas that its own rows can touch.
+
+Both streams fold the logs of earlier batches now and then, so neither a batch
+nor a reader goes through all batches since the stream began.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from ledgerloom.operators.cleaning import is_valid
 from ledgerloom.operators.serving import upsert
 from ledgerloom.schemas import ARRIVAL_COLUMNS, BRONZE_SCHEMA, RAW_COLUMNS, TOTALS_COLUMNS, TOTALS_KEY, VALUE_COLUMNS
 from ledgerloom.operators.totals import CLEAN_CTE
-from ledgerloom.streaming.epochs import read_epochs, write_epoch
+from ledgerloom.streaming.epochs import FOLD_EVERY, EpochLog
 
 log = logging.getLogger("ledgerloom")
 
@@ -49,10 +52,12 @@ def _start(handler, stream: DataFrame, checkpoint: str, available_now: bool) ->
 class RawServingStream:
     """Upserts streamed raw rows into the serving table keyed on transaction_id."""
 
-    def __init__(self, spark: SparkSession, root: str, served: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, served: DataFrame, *, fold_every: int = FOLD_EVERY):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.served = served.select(*RAW_COLUMNS)
+        self.rows = EpochLog(spark, root, "txn_log", lambda rows: pick_by_arrival(rows, last=True), fold_every=fold_every)
+        self.dropped = EpochLog(spark, root, "dropped", lambda counts: counts.agg(
+            F.sum("null_ids").alias("null_ids"), F.max("epoch").alias("epoch")), fold_every=fold_every)
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
         dropped = Observation(f"null-ids-{epoch}")
@@ -61,9 +66,9 @@ class RawServingStream:
             batch.where(F.col("transaction_id").isNotNull()).select("transaction_id", *ARRIVAL_COLUMNS, *VALUE_COLUMNS),
             last=True,
         )
-        write_epoch(last, self.root, "txn_log", epoch)
+        self.rows.write(last, epoch)
         n = int(dropped.get["n"])
-        write_epoch(self.spark.createDataFrame([(n,)], "null_ids long"), self.root, "dropped", epoch)
+        self.dropped.write(self.spark.createDataFrame([(n,)], "null_ids long"), epoch)
         log.info("raw serving stream: batch %d, %d rows with a NULL ID dropped", epoch, n)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
@@ -71,12 +76,12 @@ class RawServingStream:
 
     def null_ids_dropped(self) -> int:
         """NULL-ID rows dropped over all committed batches."""
-        counts = read_epochs(self.spark, self.root, "dropped")
+        counts = self.dropped.read()
         return 0 if counts is None else int(counts.agg(F.sum("null_ids")).first()[0] or 0)
 
     def table(self) -> DataFrame:
         """The serving table: stored rows merged with every logged batch."""
-        log_rows = read_epochs(self.spark, self.root, "txn_log")
+        log_rows = self.rows.read()
         if log_rows is None:
             return self.served
         return upsert(self.served, log_rows, ["transaction_id"], VALUE_COLUMNS, ARRIVAL_COLUMNS).select(*RAW_COLUMNS)
@@ -89,6 +94,10 @@ _KEPT_SCHEMA = (
     "arrival struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
     "customer_id string, amount double, day date, valid boolean, epoch long, _id_day string"
 )
+_KEPT_VALUES = ["epoch", "arrival", "customer_id", "amount", "day", "valid"]
+_DELTAS_SCHEMA = (
+    "customer_id string, transaction_date date, amount_sum double, nan_rows long, n_rows long, epoch long, _day string"
+)
 _PREV_TYPE = (
     "struct<epoch: long, arrival: struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
     "customer_id: string, amount: double, day: date, valid: boolean>"
@@ -116,6 +125,22 @@ def _partition_filter(df: DataFrame, batch_values: DataFrame, column: str) -> Da
     return df.where(F.col(column).isin([r[0] for r in batch_values.select(column).distinct().collect()]))
 
 
+def _latest_kept(rows: DataFrame) -> DataFrame:
+    """The copy last kept of every ID."""
+    return rows.groupBy(*_ID_KEY).agg(F.max(F.struct(*_KEPT_VALUES)).alias("_last")).select(*_ID_KEY, "_last.*")
+
+
+def _summed_deltas(rows: DataFrame) -> DataFrame:
+    """One change per customer and day."""
+    return rows.groupBy(*TOTALS_KEY, "_day").agg(
+        *[F.sum(c).alias(c) for c in ("amount_sum", "nan_rows", "n_rows")], F.max("epoch").alias("epoch"))
+
+
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    """The total last logged for every customer and day."""
+    return rows.groupBy(*TOTALS_KEY).agg(F.max(F.struct("epoch", "daily_total", "n_rows")).alias("_last")).select(*TOTALS_KEY, "_last.*")
+
+
 class DailyTotalsStream:
     """Keeps serving daily totals current from streamed raw rows.
 
@@ -134,10 +159,12 @@ class DailyTotalsStream:
     rows change old days, with no watermark and nothing dropped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, served_totals: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, served_totals: DataFrame, *, fold_every: int = FOLD_EVERY):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.served_totals = served_totals.select(*TOTALS_COLUMNS)
+        self.kept = EpochLog(spark, root, "kept", _latest_kept, schema=_KEPT_SCHEMA, partition_by=["_id_day"], fold_every=fold_every)
+        self.deltas = EpochLog(spark, root, "deltas", _summed_deltas, schema=_DELTAS_SCHEMA, partition_by=["_day"], fold_every=fold_every)
+        self.totals = EpochLog(spark, root, "totals_log", _latest_totals, fold_every=fold_every)
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         first = pick_by_arrival(batch.select(*_FIRST_COPY_COLUMNS))
@@ -152,20 +179,16 @@ class DailyTotalsStream:
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
         cand = self._candidates(batch).persist()
-        kept = read_epochs(self.spark, self.root, "kept", before=epoch, schema=_KEPT_SCHEMA)
+        kept = self.kept.read(before=epoch)
         if kept is None:
             joined = cand.withColumn("_prev", F.lit(None).cast(_PREV_TYPE))
         else:
             kept = _partition_filter(kept, cand, "_id_day").join(cand.select(*_ID_KEY), _ID_KEY, "left_semi")
-            latest = kept.groupBy(*_ID_KEY).agg(
-                F.max(F.struct("epoch", "arrival", "customer_id", "amount", "day", "valid")).alias("_prev")
-            )
+            latest = kept.groupBy(*_ID_KEY).agg(F.max(F.struct(*_KEPT_VALUES)).alias("_prev"))
             joined = cand.join(latest, _ID_KEY, "left")
         take = F.col("_prev").isNull() | (F.col("arrival") < F.col("_prev.arrival"))
         changes = joined.where(take).persist()
-        changes.select(*_ID_KEY, "arrival", "customer_id", "amount", "day", "valid").write.mode("overwrite").partitionBy(
-            "_id_day"
-        ).parquet(f"{self.root}/kept/epoch={epoch}")
+        self.kept.write(changes.select(*_ID_KEY, "arrival", "customer_id", "amount", "day", "valid"), epoch)
 
         def contribution(row: str | None, sign: int) -> DataFrame:
             """Per-row change to a day: the taken copy adds (sign 1), the replaced one is taken back (-1)."""
@@ -190,12 +213,12 @@ class DailyTotalsStream:
                  F.sum("n_rows").alias("n_rows"))
         )
         deltas = deltas.withColumn("_day", _day_partition(F.date_format("transaction_date", "yyyyMMdd")))
-        deltas.write.mode("overwrite").partitionBy("_day").parquet(f"{self.root}/deltas/epoch={epoch}")
+        self.deltas.write(deltas, epoch)
         changes.unpersist()
         cand.unpersist()
 
-        touched = read_epochs(self.spark, self.root, "deltas").where(F.col("epoch") == epoch).select(*TOTALS_KEY, "_day")
-        history = _partition_filter(read_epochs(self.spark, self.root, "deltas", before=epoch + 1), touched, "_day")
+        touched = self.deltas.read(before=epoch + 1).where(F.col("epoch") == epoch).select(*TOTALS_KEY, "_day")
+        history = _partition_filter(self.deltas.read(before=epoch + 1), touched, "_day")
         key = (history["customer_id"] == touched["customer_id"]) & history["transaction_date"].eqNullSafe(
             touched["transaction_date"]
         )
@@ -209,7 +232,7 @@ class DailyTotalsStream:
                 "n_rows",
             )
         )
-        write_epoch(totals, self.root, "totals_log", epoch)
+        self.totals.write(totals, epoch)
         log.info("daily totals stream: batch %d written", epoch)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
@@ -221,15 +244,10 @@ class DailyTotalsStream:
         A key whose kept rows all moved to other keys has no streamed total
         and keeps (or lacks) its stored value.
         """
-        updates = read_epochs(self.spark, self.root, "totals_log")
+        updates = self.totals.read()
         if updates is None:
             return self.served_totals
-        latest = updates.where(F.col("transaction_date").isNotNull()).groupBy(*TOTALS_KEY).agg(
-            F.max(F.struct("epoch", "daily_total", "n_rows")).alias("_l")
-        )
-        live = latest.where(F.col("_l.n_rows") > 0).select(
-            *TOTALS_KEY, F.col("_l.daily_total").alias("daily_total"), F.col("_l.epoch").alias("epoch")
-        )
+        live = _latest_totals(updates.where(F.col("transaction_date").isNotNull())).where(F.col("n_rows") > 0)
         return upsert(self.served_totals, live, TOTALS_KEY, ["daily_total"], ["epoch"]).select(*TOTALS_COLUMNS)
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "txn_bronze", "landing_lines", "served_txns", "silver_totals", "served_totals",
-    "txn_lookups", "history_requests", "events",
+    "txn_lookups", "history_requests", "events", "serving_log", "totals_log", "serving_batches",
 ]
 
 
