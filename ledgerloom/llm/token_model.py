@@ -17,6 +17,7 @@ theirs up in a join.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,7 +37,7 @@ DIMENSIONS = 16
 NOISE_WORDS = 64
 # Texts are dealt to so many rounds of training; copies of the network are averaged after each.
 ROUNDS = 2
-# So many of the most frequent words are sent to every task with their counts.
+# At most so many of the most frequent words are sent to every task with their counts.
 COMMON_WORDS = 200_000
 # Longer words are known by a digest, so that no table of words holds long texts.
 LONGEST_WORD = 64
@@ -109,8 +110,15 @@ def count_words(docs: DataFrame, column: str = "text") -> DataFrame:
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     whole = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
-    common = [(END, whole["ends"] or 0)] + [
-        (bytes(r["word"]), r["n"]) for r in counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
+    # The lowest level of frequency above which there are few enough words; sorting all words would send many more to the driver.
+    level, room, lowest = F.floor(F.log2("n") * 16), COMMON_WORDS, math.inf
+    for at, n in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = at
+    chosen = counts.where((level >= lowest) & (F.col("word") != END)).collect()
+    common = [(END, whole["ends"] or 0)] + sorted([(bytes(r["word"]), r["n"]) for r in chosen], key=lambda held: (-held[1], held[0]))
     # Two bytes have at most 65,793 values.
     by_ending = counts.groupBy(F.substring("word", -2, 2).alias("ending")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"))
     left = {bytes(r["ending"]): [r["n"], r["once"]] for r in by_ending.collect()}
