@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import round_money
 from ledgerloom.schemas import ARRIVAL_COLUMNS, TOTALS_KEY, VALUE_COLUMNS
 
 
@@ -167,6 +168,24 @@ def latest_days(totals: DataFrame, n: int = 7) -> DataFrame:
     )
 
 
+def rolling_spend(totals: DataFrame) -> DataFrame:
+    """Per served total, the customer's spend in the 7 and 30 days that end with its day.
+
+    The windows count calendar days, so days without a total are not skipped
+    over.  NULL totals add nothing, and a window of nothing else is NULL; a NaN
+    makes its windows NaN.
+    """
+    day = F.unix_date("transaction_date")
+    last = lambda days: Window.partitionBy("customer_id").orderBy(day).rangeBetween(1 - days, 0)
+    return totals.select(
+        *TOTALS_KEY,
+        "daily_total",
+        round_money(F.sum("daily_total").over(last(7))).alias("spend_7d"),
+        round_money(F.sum("daily_total").over(last(30))).alias("spend_30d"),
+        F.count("daily_total").over(last(30)).alias("active_days_30d"),
+    )
+
+
 def customer_spend_summary(totals: DataFrame) -> DataFrame:
     """Per customer: days served, total spend, days with a NULL total, first and last day."""
     return totals.groupBy("customer_id").agg(
@@ -303,6 +322,15 @@ SELECT customer_id, rank, transaction_date, daily_total FROM (
 ) WHERE rank <= 7
 """
 
+# Spend over the last 7 and 30 calendar days.
+ROLLING_SPEND_SQL = """
+SELECT customer_id, transaction_date, daily_total, round(sum(daily_total) OVER week, 2) AS spend_7d,
+  round(sum(daily_total) OVER month, 2) AS spend_30d, count(daily_total) OVER month AS active_days_30d
+FROM served_totals
+WINDOW week AS (PARTITION BY customer_id ORDER BY transaction_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+  month AS (PARTITION BY customer_id ORDER BY transaction_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
 # Per-customer summary of served totals.
 SPEND_SUMMARY_SQL = """
 SELECT customer_id, count(*) AS n_days, round(sum(daily_total), 2) AS total_spend,

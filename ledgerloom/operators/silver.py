@@ -7,7 +7,7 @@ latest written_at and among those the largest total (NaN above numbers).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.serving import latest_silver_per_key
@@ -24,6 +24,29 @@ def silver_as_of(silver: DataFrame, as_of: str = "2024-12-01 00:00:00") -> DataF
     return compact_silver(silver.where(F.col("written_at") <= F.lit(as_of).cast("timestamp_ntz")))
 
 
+def silver_history(silver: DataFrame) -> DataFrame:
+    """Every daily total that silver has ever given, with the period in which it held.
+
+    A run that repeats the total known before starts no new period; one that
+    returns to an older total does.  ``valid_to`` is NULL for the total that
+    still holds.  Of several totals written at the same moment the largest
+    counts, and a NULL day is a key of its own.
+    """
+    # A key has one row per run that wrote it, so all of its rows fit in one task.
+    runs = Window.partitionBy(*TOTALS_KEY).orderBy("written_at", "daily_total")
+    latest = silver.select(*TOTALS_KEY, "daily_total", "written_at").withColumn("_next", F.lead("written_at").over(runs)).where(
+        F.col("_next").isNull() | (F.col("_next") != F.col("written_at")))
+    changes = latest.withColumn("_first", F.lag("written_at").over(runs).isNull()).withColumn(
+        "_same", F.lag("daily_total").over(runs).eqNullSafe(F.col("daily_total"))).where(F.col("_first") | ~F.col("_same"))
+    return changes.select(
+        *TOTALS_KEY,
+        F.row_number().over(runs).alias("version"),
+        "daily_total",
+        F.col("written_at").alias("valid_from"),
+        F.lead("written_at").over(runs).alias("valid_to"),
+    )
+
+
 def silver_rerun_conflicts(silver: DataFrame) -> DataFrame:
     """Keys that silver holds with two or more different totals, with their spread and write times."""
     return (
@@ -67,3 +90,17 @@ SELECT customer_id, transaction_date, count(*) AS n_rows, count(DISTINCT daily_t
   min(written_at) AS first_written, max(written_at) AS last_written
 FROM silver_totals GROUP BY 1, 2 HAVING count(DISTINCT daily_total) >= 2
 """
+
+# Periods in which each total held.
+SILVER_HISTORY_SQL = """
+WITH runs AS (
+  SELECT customer_id, transaction_date, written_at, max(daily_total) AS daily_total FROM silver_totals GROUP BY ALL
+), changes AS (
+  SELECT * FROM runs
+  QUALIFY row_number() OVER key = 1 OR daily_total IS DISTINCT FROM lag(daily_total) OVER key
+  WINDOW key AS (PARTITION BY customer_id, transaction_date ORDER BY written_at)
+)
+SELECT customer_id, transaction_date, row_number() OVER key AS version, daily_total, written_at AS valid_from,
+  lead(written_at) OVER key AS valid_to
+FROM changes WINDOW key AS (PARTITION BY customer_id, transaction_date ORDER BY written_at)
+"""

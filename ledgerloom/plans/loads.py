@@ -7,6 +7,7 @@ back from storage.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import uuid
 
@@ -31,7 +32,15 @@ from ledgerloom.plans.flow import BatchFlow, StopRequested
 from ledgerloom.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY
 from ledgerloom.session import durable, scratch_path
 from ledgerloom.sources import landing
-from ledgerloom.sources.tables import append_checked, read_table, table_path, write_table
+from ledgerloom.sources.tables import (
+    KEY_PROPERTY,
+    append_checked,
+    create_serving_tables,
+    read_table,
+    table_path,
+    table_property,
+    write_table,
+)
 
 log = logging.getLogger("ledgerloom")
 
@@ -136,6 +145,28 @@ def clustered_totals_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+def set_up_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the serving tables, fill them, and declare them again; returns their columns as the catalog shows them.
+
+    The namespace is ``dev``, or the first of ``dev_2``, ``dev_3``, ... that the
+    catalog does not have yet, so that no table in use is filled a second time.
+    """
+    namespace = next(n for n in ("dev" if i == 1 else f"dev_{i}" for i in itertools.count(1)) if not spark.catalog.databaseExists(n))
+    location = scratch_path(spark, namespace)
+    names = create_serving_tables(spark, namespace, location)
+    for name, rows in zip(names, (_t(spark, data_dir, "served_txns"), clustered_layout(_t(spark, data_dir, "served_totals")))):
+        rows.select(*spark.table(name).columns).write.insertInto(name)
+    create_serving_tables(spark, namespace, location)
+    shown = []
+    for name in names:
+        key = table_property(spark, name, KEY_PROPERTY).split(",")
+        n_rows = spark.table(name).count()
+        for position, column in enumerate(spark.catalog.listColumns(name), 1):
+            place = key.index(column.name) + 1 if column.name in key else None
+            shown.append((name.split(".")[-1], position, column.name, column.dataType, place, n_rows))
+    return spark.createDataFrame(shown, "table_name string, position int, column_name string, data_type string, key_position int, n_rows long")
+
+
 def backfill_totals_range(
     spark: SparkSession, data_dir: str, start: str = "2024-11-01", end: str = "2024-11-30"
 ) -> DataFrame:
@@ -253,5 +284,5 @@ def export_landing_csv(spark: SparkSession, data_dir: str, folder: str | None =
     """Write bronze back out as one headed CSV per batch file and read the files back."""
     folder = folder or scratch_path(spark, "landing")
     landing.write_landing_batches(_t(spark, data_dir, "txn_bronze"), folder)
-    back = landing.read_landing_folder(spark, folder)
+    back = landing.read_exported_batches(spark, folder)
     return back.select("source_file", "row_idx", *RAW_COLUMNS)

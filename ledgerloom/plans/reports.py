@@ -194,7 +194,17 @@ def silver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_as_of(_t(spark, data_dir, "silver_totals"), "2024-12-01 00:00:00")
 
 
+def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily total silver has given, with the period in which it held."""
+    return silver.silver_history(_t(spark, data_dir, "silver_totals"))
+
+
 # Added reports.
+def rolling_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend over the last 7 and 30 days for every customer and served day."""
+    return serving.rolling_spend(_t(spark, data_dir, "served_totals"))
+
+
 def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files whose rows bronze holds more than once, i.e. a batch that landed twice."""
     return profiling.repeated_landing_files(_t(spark, data_dir, "txn_bronze"))

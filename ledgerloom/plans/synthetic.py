@@ -1,14 +1,14 @@
-"""Jobs that dirty the clean event table the way landing batches are dirtied.
+"""Jobs that make test input: clean generated batches, and clean rows dirtied as landing batches are.
 
-They turn the events table into reproducible dirty test input: each rule on
-its own, keyed by event_id, and all rules stacked into a raw table.
+The fault rules turn the events table into reproducible dirty input: each rule
+on its own, keyed by event_id, and all rules stacked into a raw table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import faults
+from ledgerloom.operators import faults, generator
 from ledgerloom.sources.tables import read_table, table_path
 
 
@@ -16,6 +16,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "events"))
 
 
+def generate_transactions(spark: SparkSession, data_dir: str, seed: int = 0, pool: int = generator.POOL_SIZE) -> DataFrame:
+    """Clean transactions in batches of the names and sizes that the raw table has."""
+    bronze = read_table(spark, table_path(data_dir, "txn_bronze"))
+    return generator.generate_like(bronze, seed=seed, pool_size=pool)
+
+
 def inject_duplicate_ids(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
     """Every 50th row of a batch reuses the previous row's transaction ID."""
     ev = _events(spark, data_dir)

@@ -13,11 +13,12 @@ and modification time (``parse_landing_lines``).  Both give bronze rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.sequence import number_within_groups
 from ledgerloom.schemas import BRONZE_COLUMNS, LANDING_HEADER, RAW_SCHEMA
+from ledgerloom.session import durable
 
 _RAW_TEXT_DDL = ", ".join(f"{f.name} string" for f in RAW_SCHEMA.fields)
 _TEXT_DDL = ", ".join(f"f{i} string" for i in range(1, 4))
@@ -26,7 +27,7 @@ CSV_READ_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 # A decimal number as the landing files write amounts: optional sign, digits, optional point and digits, or NaN.
 DECIMAL_AMOUNT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?|NaN)\z"
 # What the parse reads as a number; Java forms such as 12f, 5d or 0x1p3 are text.
-_NUMBER = r"^(?:\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*|NaN)\z"
+_NUMBER = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\s*\z"
 # A double-quoted field with doubled quotes inside it.  Possessive, so that a field of any length
 # is matched without recursion.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -53,6 +54,11 @@ def amount_text(line: Column) -> Column:
     return F.from_csv(line, _TEXT_DDL, CSV_READ_OPTIONS)["f3"]
 
 
+def second_field(line: Column) -> Column:
+    """The second field of a line, the customer, as text (NULL when empty)."""
+    return F.from_csv(line, _TEXT_DDL, CSV_READ_OPTIONS)["f2"]
+
+
 def is_header_line(lines: DataFrame) -> Column:
     return F.col("line_no") == 1
 
@@ -75,9 +81,14 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     ).select("source_file", "row_idx", "landed_at", *[F.col(f"_f.{f.name}").alias(f.name) for f in RAW_SCHEMA.fields])
 
 
-def malformed_reason(line: Column) -> Column:
-    """Why the permissive parse would silently change a data line, or NULL if it would not."""
-    bad_amount = amount_text(line).isNotNull() & ~amount_text(line).rlike(DECIMAL_AMOUNT)
+def malformed_reason(line: Column, *, padded_amounts: bool = False) -> Column:
+    """What is wrong with a data line, or NULL if nothing is.
+
+    With ``padded_amounts``, spaces and tabs around an amount are no fault, as the parse reads past them.
+    """
+    amount = amount_text(line)
+    number = F.regexp_replace(amount, r"^[ \t]+|[ \t]+\z", "") if padded_amounts else amount
+    bad_amount = amount.isNotNull() & ~number.rlike(DECIMAL_AMOUNT)
     return (
         F.when(line == "", F.lit("empty"))
         .when(field_count(line) != 5, F.lit("field_count"))
@@ -86,9 +97,9 @@ def malformed_reason(line: Column) -> Column:
 
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that are empty, do not have five fields, or have a non-numeric amount."""
+    """Data lines that the parse would silently change: empty, not of five fields, or with an amount that is no number."""
     body = lines.where(F.col("line_no") > 1)
-    return body.select("file_name", "line_no", "line", malformed_reason(F.col("line")).alias("reason")).where(
+    return body.select("file_name", "line_no", "line", malformed_reason(F.col("line"), padded_amounts=True).alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -141,11 +152,39 @@ def write_landing_batches(bronze: DataFrame, folder: str) -> None:
     out.write.mode("append").options(**CSV_WRITE_OPTIONS).partitionBy("source_file").csv(folder)
 
 
-def read_landing_folder(spark: SparkSession, folder: str, *, batch_column: str | None = "source_file") -> DataFrame:
-    """Bronze rows from the CSV files under ``folder``, headers skipped, fields bound by position.
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows from the landing files under ``folder``, one row per line that is not blank.
+
+    A file's first such line is its header, whatever it holds.  Quotes never
+    span lines, so a stray quote damages its own line only, and a large file is
+    read by many tasks.  ``row_idx`` is a row's place in its file: the rows in
+    the blocks before its own, which one small row per block tells, plus its
+    place in the block.  Rows are written once in between, because their places
+    depend on how the files were dealt to tasks.
+    """
+    text = spark.read.option("lineSep", "\n").text(folder)
+    name = F.col("source_file") if "source_file" in text.columns else F.element_at(F.split("_metadata.file_path", "/"), -1)
+    placed = text.where(F.col("value").rlike(r"\S")).select(
+        name.alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        parse_line(F.regexp_replace("value", "\r\\z", "")).alias("_f"),
+    )
+    placed = durable(placed, "landing-folder")
+    per_block = placed.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    place = F.col("_at") - F.col("_first") + F.col("_before")
+    return placed.join(per_block, ["_file", "_block"]).where(place > 0).select(
+        "source_file", (place - 1).cast("int").alias("row_idx"), "landed_at", *[f"_f.{f.name}" for f in RAW_SCHEMA.fields])
+
 
-    ``row_idx`` is each row's position in its file; files are read whole
-    (multi-line records allowed), so a file's rows come from one task in order.
+def read_exported_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows from the files that ``write_landing_batches`` wrote, whose values may hold line breaks.
+
+    Each file is read whole by one task, so that its rows keep their order.
     """
     df = (
         spark.read.schema(_RAW_TEXT_DDL)
@@ -159,17 +198,12 @@ def read_landing_folder(spark: SparkSession, folder: str, *, batch_column: str |
         .withColumn("_mtime", F.col("_metadata.file_modification_time"))
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    name = F.col(batch_column) if batch_column and batch_column in df.columns else F.element_at(F.split("_file", "/"), -1)
     starts = df.groupBy("_file").agg(F.min("_pos").alias("_start"))
-    return (
-        df.join(starts, "_file")
-        .select(
-            name.alias("source_file"),
-            (F.col("_pos") - F.col("_start")).cast("int").alias("row_idx"),
-            F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
-            *[f.name for f in RAW_SCHEMA.fields],
-        )
-        .select(*BRONZE_COLUMNS)
+    return df.join(starts, "_file").select(
+        "source_file",
+        (F.col("_pos") - F.col("_start")).cast("int").alias("row_idx"),
+        F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
+        *[f.name for f in RAW_SCHEMA.fields],
     )
 
 

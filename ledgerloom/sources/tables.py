@@ -13,12 +13,15 @@ import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.schemas import RAW_SCHEMA, TOTALS_KEY, TOTALS_SCHEMA, TXN_KEY
+
 log = logging.getLogger("ledgerloom")
 
 
@@ -101,24 +104,45 @@ def append_checked(df: DataFrame, path: str, expected: StructType, *, fmt: str =
     return write_table(df, path, mode="append", fmt=fmt, stage=stage, reads=reads)
 
 
-# Serving tables as catalog DDL: the raw table keyed on transaction_id and the
-# totals table keyed on (customer_id, transaction_date).  Keys are enforced by
-# the upsert operators, not by the storage format.
-SERVING_TABLES_DDL = {
-    "customer_transactions": (
-        "transaction_id STRING, customer_id STRING, amount DOUBLE, transaction_date STRING, merchant STRING"
-    ),
-    "daily_customer_totals": "customer_id STRING, transaction_date DATE, daily_total DOUBLE",
+class KeyedTable(NamedTuple):
+    """Declaration of a keyed table: its columns, its key, and the order of rows that share the key's first column."""
+
+    columns: StructType
+    key: list[str]
+    order: str = ""
+
+
+SERVING_TABLES = {
+    "customer_transactions": KeyedTable(RAW_SCHEMA, TXN_KEY),
+    "daily_customer_totals": KeyedTable(TOTALS_SCHEMA, TOTALS_KEY, "transaction_date DESC"),
 }
+# Table properties that hold the key, comma-separated, and the order.
+KEY_PROPERTY = "ledgerloom.key"
+ORDER_PROPERTY = "ledgerloom.order"
 
 
 def create_serving_tables(spark: SparkSession, namespace: str = "dev", location: str | None = None,
                           fmt: str = "parquet") -> list[str]:
-    """Declare the serving namespace and both serving tables; repeating it changes nothing."""
+    """Declare the serving namespace and both serving tables where they are missing; existing ones keep their rows.
+
+    Formats without keys of their own cannot enforce one, so the key and the
+    order are stored as table properties for the jobs that load and read the
+    table.  A table that exists with other columns is an error.
+    """
     where = f" LOCATION '{location.rstrip('/')}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
     names = []
-    for table, columns in SERVING_TABLES_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({columns}) USING {fmt}")
-        names.append(f"{namespace}.{table}")
+    for table, declared in SERVING_TABLES.items():
+        name = f"{namespace}.{table}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared.columns)
+        noted = {KEY_PROPERTY: ",".join(declared.key), ORDER_PROPERTY: declared.order}
+        properties = ", ".join(f"'{k}' = '{v}'" for k, v in noted.items() if v)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt} TBLPROPERTIES ({properties})")
+        check_schema(spark.table(name), declared.columns)
+        names.append(name)
     return names
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property stored with a catalog table, or None if it has none of that name."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)

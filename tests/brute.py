@@ -20,7 +20,7 @@ HEADER = "transaction_id,customer_id,amount,timestamp,merchant"
 def to_amount(text):
     if text is None:
         return None
-    if text == "NaN":
+    if text.strip() == "NaN":
         return math.nan
     return float(text) if _NUMBER.fullmatch(text) else None
 
@@ -59,13 +59,13 @@ def rows(table: pa.Table) -> list[tuple]:
     return list(zip(*[table.column(i).to_pylist() for i in range(table.num_columns)]))
 
 
-def malformed(line: str) -> str | None:
+def malformed(line: str, padding: str = "") -> str | None:
     if line == "":
         return "empty"
     fields = split(line)
     if len(fields) != 5:
         return "field_count"
-    if fields[2] != "" and not _DECIMAL.fullmatch(fields[2]):
+    if fields[2] != "" and not _DECIMAL.fullmatch(fields[2].strip(padding) if padding else fields[2]):
         return "bad_amount"
     return None
 

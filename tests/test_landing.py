@@ -57,15 +57,30 @@ def test_parse_edge_lines(spark):
     assert reasons == {3: "bad_amount", 4: "field_count", 5: "empty", 6: "field_count"}
 
 
+def test_spaces_around_amounts(spark):
+    # Made-up amounts: the value read, then whether quarantine and validation call it bad.
+    cases = {" 5": (5.0, 0, 1), "\t5 ": (5.0, 0, 1), " NaN": ("NaN", 0, 1), "NaN": ("NaN", 0, 0), "  ": (None, 1, 1), "5 5": (None, 1, 1), "-1.5": (-1.5, 0, 0)}
+    lines = [(f"{i}.csv", n, datetime(2024, 1, 1), text) for i, amount in enumerate(cases)
+             for n, text in ((1, brute.HEADER), (2, f"1,C1,{amount},2024-01-01T00:00:00Z,A"))]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, file_modified timestamp_ntz, line string")
+    read = {r["source_file"]: r["amount"] for r in landing.parse_landing_lines(df).collect()}
+    quarantined = {r["file_name"] for r in landing.quarantine_malformed_lines(df).collect()}
+    bronze = spark.createDataFrame([], "source_file string")
+    bad = {r["file_name"]: r["n_bad_lines"] for r in landing.validate_landing_files(df, bronze).collect()}
+    for i, want in enumerate(cases.values()):
+        name = f"{i}.csv"
+        assert (_norm(read[name], 6), int(name in quarantined), bad[name]) == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quarantine_and_validation_match_csv_module(spark, folder):
     data_dir = str(data_root() / folder)
     lines = pd.read_parquet(f"{data_dir}/landing_lines.parquet")
     body = lines[lines.line_no > 1]
     want = Counter(
-        (r.file_name, r.line_no, r.line, brute.malformed(r.line))
+        (r.file_name, r.line_no, r.line, brute.malformed(r.line, " \t"))
         for r in body.itertuples(index=False)
-        if brute.malformed(r.line)
+        if brute.malformed(r.line, " \t")
     )
     got = Counter(tuple(r) for r in loads.quarantine_malformed_lines(spark, data_dir).collect())
     assert got == want
@@ -91,7 +106,7 @@ def test_export_round_trip_keeps_odd_values(spark, tmp_path):
     rows = [
         ("b1.csv", 0, "1", " ", float("nan"), " 2024-01-01", "A, \"quoted\" INC"),
         ("b1.csv", 1, "2", "C1", -5.0, "01/01/2024 10:00", "x" * 3000),
-        ("b2.csv", 0, "3", None, None, None, None),
+        ("b2.csv", 0, "3", None, None, None, "two\nlines"),
     ]
     df = spark.createDataFrame(
         [(f, i, datetime(2024, 1, 1), *rest) for f, i, *rest in rows],
@@ -100,7 +115,7 @@ def test_export_round_trip_keeps_odd_values(spark, tmp_path):
     )
     folder = str(tmp_path / "landing")
     landing.write_landing_batches(df, folder)
-    back = landing.read_landing_folder(spark, folder)
+    back = landing.read_exported_batches(spark, folder)
     got = _rows(tuple(r[:2]) + tuple(r[3:]) for r in back.select(*[c for c in back.columns]).collect())
     want = _rows((f, i, *rest) for f, i, *rest in rows)
     assert got == want
@@ -133,6 +148,28 @@ def test_folder_of_csv_files_is_loaded_and_never_overwritten(spark, tmp_path):
     assert (folder / "a.csv").exists()
 
 
+def test_large_landing_file_is_read_in_blocks(spark, tmp_path):
+    from ledgerloom.plans.loads import ingest_landing_folder
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Rows made up for this test; one has a stray quote, and blank lines stand between them.
+    lines = [f'{i},C{i},{i}.5,2024-10-01T00:00:00Z,{chr(34) if i == 7 else ""}SHOP {i}' for i in range(5000)]
+    (folder / "large.csv").write_text("\n  \nany header\n" + "\n\n".join(lines[:2500]) + "\n \t\n" + "\r\n".join(lines[2500:]))
+    (folder / "none.csv").write_text("\n")
+    (folder / "only header.csv").write_text("1,C1,5,x,A")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(str(folder / "large.csv")).rdd.getNumPartitions() > 5
+        rows = ingest_landing_folder(spark, str(folder), str(tmp_path / "bronze")).orderBy("row_idx").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r["source_file"] for r in rows} == {"large.csv"}
+    assert [(r["row_idx"], r["transaction_id"], r["amount"]) for r in rows] == [(i, str(i), i + 0.5) for i in range(5000)]
+    assert all(r["merchant"] == f"SHOP {i}" for i, r in enumerate(rows) if i != 7)
+
+
 def test_writer_options_reach_the_format(spark, tmp_path):
     from ledgerloom.sources.tables import write_table
 
