@@ -185,10 +185,8 @@ def _lines(texts: list[bytes | None], vocabulary: Vocabulary) -> Iterator[_Line]
 
 def _context(network: Network, line: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The guessed vector for each place, one per column."""
-    total = 0
-    for k, weight in enumerate(network.position):
-        total = total + np.take(network.before, line[at - k - 1], axis=1) * weight[:, None]
-    return total
+    weighted = network.position[:, None] * network.before.T
+    return sum(table[line[at - k - 1]] for k, table in enumerate(weighted)).T
 
 
 class _Trainer:
@@ -209,7 +207,9 @@ class _Trainer:
         context = _context(self.network, line, at)
         aim = np.take(guess, target, axis=1)
         miss = -1 / (1 + np.exp((context * aim).sum(axis=0) + by_noise[target]))
-        taken = 1 / (1 + np.exp(-(guess[:, noise].T @ context + by_noise[noise][:, None])))
+        taken = (-guess[:, noise]).T @ context
+        taken -= by_noise[noise][:, None]
+        np.reciprocal(np.add(np.exp(taken, out=taken), 1, out=taken), out=taken)
         back = aim * miss + guess[:, noise] @ taken
         add_up = lambda index, rows, n: np.array([np.bincount(index, row, n) for row in rows])
         to_guess = add_up(target, context * miss, units) + add_up(noise, (taken @ context.T).T, units)
@@ -261,14 +261,20 @@ def log_chances(network: Network, line: np.ndarray, at: np.ndarray) -> np.ndarra
     """Natural log of the probability of the unit at each place, given the places before it."""
     out = np.empty(len(at))
     table = np.vstack((network.guess, network.bias)).T.copy()
+    context = np.ones((len(table[0]), _SCORED_AT_ONCE), np.float32)
+    scores = np.empty((len(table), _SCORED_AT_ONCE), np.float32)
     for i in range(0, len(at), _SCORED_AT_ONCE):
         part = at[i : i + _SCORED_AT_ONCE]
-        context = np.vstack((_context(network, line, part), np.ones((1, len(part)), np.float32)))
-        scores = table @ context
+        if len(part) < _SCORED_AT_ONCE:
+            context, scores = context[:, : len(part)].copy(), scores[:, : len(part)].copy()
+        context[:-1] = _context(network, line, part)
+        np.matmul(table, context, out=scores)
         own = scores[line[part] - 1, np.arange(len(part))]
-        top = scores.max()
-        np.exp(np.subtract(scores, top, out=scores), out=scores)
-        out[i : i + len(part)] = own - top - np.log(np.maximum(scores.sum(axis=0), np.finfo(np.float32).tiny))
+        with np.errstate(over="ignore", divide="ignore"):
+            total = np.log(np.exp(scores, out=scores).sum(axis=0))
+        if not np.isfinite(total).all():  # beyond what exp can hold, which takes a slower sum
+            total = np.logaddexp.reduce(table @ context, axis=0)
+        out[i : i + len(part)] = own - total
     return out
 
 

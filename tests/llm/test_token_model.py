@@ -119,6 +119,14 @@ def test_learning_follows_the_slope():
     assert token_model.log_chances(trainer.network, line, at).sum() > token_model.log_chances(network, line, at).sum() + 1
 
 
+def test_extreme_scores_still_add_up():
+    network = token_model._first_network(np.ones(5))
+    network.bias[:] = [500, 499, 0, -500]
+    line = np.array([0, 0, 0, 1, 2], np.int32)
+    odds = math.log(1 + math.exp(-1))
+    np.testing.assert_allclose(token_model.log_chances(network, line, np.array([3, 4])), [-odds, -1 - odds], atol=1e-4)
+
+
 def test_empty_tables(spark, tmp_path):
     _table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert jobs.token_scores(spark, str(tmp_path)).collect() == []
