@@ -10,9 +10,10 @@ largest share.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +21,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.text import free_name
+
 UNKNOWN = "und"
 # The model is fitted on passages of about this many documents per language at most.
 SAMPLE_DOCS = 400
 PASSAGES = 6
 PASSAGE_WORDS = 24
 STEPS = 40
-_WORD = re.compile(r"[^\W\d_]+")
+# Characters such as fractions and raised digits, which count as word characters without being letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 # Words scored together, and distinct words remembered, per task; both only bound memory.
 _AT_ONCE = 1_000_000
 _REMEMBERED = 500_000
@@ -43,7 +48,7 @@ def word_features(word: str) -> list[str]:
     """The word itself, its affixes and its letter trigrams."""
     marked = f"^{word}$"
     return [f"={word}", *(marked[: k + 1] for k in (1, 2, 3)), *(marked[-k - 1 :] for k in (1, 2, 3)),
-            *(f"~{marked[i : i + 3]}" for i in range(min(len(marked) - 2, 30)))]
+            *(f"~{marked[i : i + 3]}" for i in range(len(marked) - 2))]
 
 
 def _messages(emit: np.ndarray, move: np.ndarray, counts: np.ndarray, starts: np.ndarray):
@@ -79,9 +84,8 @@ def fit(passages: list[tuple[str, list[str]]], steps: int = STEPS, seed: int = 5
     vocabulary: dict[str, int] = {}
     passages_in, truth = [], []
     for lang, text in passages:
-        if len(text) < PASSAGE_WORDS:
-            continue
-        ids = [vocabulary.setdefault(w, len(vocabulary)) for w in text[:PASSAGE_WORDS]]
+        # A shorter passage is said again until it is long enough.
+        ids = [vocabulary.setdefault(w, len(vocabulary)) for w in islice(cycle(text), PASSAGE_WORDS)]
         passages_in.append(ids)
         truth.append([code[lang]] * PASSAGE_WORDS)
     words, labels = np.array(passages_in).reshape(-1, PASSAGE_WORDS), np.array(truth).reshape(-1, PASSAGE_WORDS)
@@ -171,7 +175,8 @@ def learn_languages(docs: DataFrame, *, sample_docs: int = SAMPLE_DOCS) -> Model
     if not share:
         return Model([], {}, np.zeros((1, 0), np.float32), np.zeros((0, 0), np.float32))
     chance = F.element_at(F.create_map(*[F.lit(x) for pair in share.items() for x in pair]), F.col("lang"))
-    chosen = known.where(F.pmod("h", F.lit(1 << 20)) / (1 << 20) < chance).withColumn(
+    # Copies of a text are drawn together and count once.
+    chosen = known.where(F.shiftrightunsigned("h", 11) / float(1 << 53) < chance).dropDuplicates(["lang", "h"]).withColumn(
         "w", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     places = [F.slice("w", F.pmod(F.xxhash64("h", F.lit(k)), F.greatest(F.size("w") - PASSAGE_WORDS, F.lit(1))).cast("int") + 1,
                       F.lit(PASSAGE_WORDS)) for k in range(PASSAGES)]
@@ -180,7 +185,7 @@ def learn_languages(docs: DataFrame, *, sample_docs: int = SAMPLE_DOCS) -> Model
 
 
 def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the share of the text in that language, to ``docs``.
+    """Add ``lang_pred`` and ``score``, the share of the text in that language, to ``docs``; columns of these names are replaced.
 
     Only ``text`` is looked at, all of it.  A text that is NULL or has no
     letters gets ``und`` and score 0, as does every text if nothing was learned.
@@ -207,8 +212,9 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
             names = [shared.value.languages[b] if s > 0 else UNKNOWN for b, s in zip(best, score)]
             yield pd.DataFrame({"lang_pred": names, "score": np.minimum(score, 1.0)})
 
-    tagged = docs.withColumn("_tag", tag(F.col("text")))
-    return tagged.select(*[f"`{c}`" for c in docs.columns], "_tag.lang_pred", "_tag.score")
+    name = free_name(docs, "_tag")
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return docs.withColumn(name, tag(F.col("text"))).select(*kept, f"{name}.lang_pred", f"{name}.score")
 
 
 def is_held_out(doc_id: Column, parts: int = 5) -> Column:

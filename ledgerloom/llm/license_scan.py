@@ -1,11 +1,11 @@
 """Find licence texts in documents through their rarest words.
 
-Every licence template is a short word sequence, indexed by word and position.
-Of the licence words that a document holds, the rarest over the whole corpus
-are looked up first: each of their places, less the word's position in a
-template, is a place where that template may start.  Places on which several
-rare words agree are candidates, and a template counts once its mandatory key
-phrase stands in the document too.
+Every licence template is a short word sequence, of which the words that are
+rarest over the whole corpus are indexed with their positions.  Where a document
+holds enough of them, each of their places, less the word's position in the
+template, is a place where that template may start.  A template counts if enough
+rare words agree on one place and its mandatory key phrase stands in the document
+too; a key phrase alone says nothing.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ TEMPLATES = {
     "cc": ("this work is licensed under a creative commons attribution license", "creative commons attribution"),
     "unlicense": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 }
-# So many of a document's rarest licence words are looked up per template.
+# So many of each template's rarest words are looked up.
 RARE_WORDS = 6
 # Share of those words that must agree on one place.
 MIN_AGREEMENT = 0.5
@@ -74,9 +74,9 @@ def _places(phrase: str, label: str) -> Column:
     return F.when(_holds(phrase), found).otherwise(_none(_PLACES))
 
 
-def _template_words(label: str, text: str) -> Column:
-    """For each distinct word of a template, its positions in ``w``."""
-    own = F.filter("known", lambda k: F.array_contains(F.lit(sorted(set(text.split()))), k))
+def _rare_places(label: str, rare: list[str]) -> Column:
+    """For each rare word of a template, its positions in ``w``."""
+    own = F.array_intersect("known", F.lit(rare))
     return F.transform(own, lambda k: F.struct(
         F.lit(label).alias("label"), k.alias("word"),
         F.array_compact(F.transform("w", lambda x, i: F.when(x == k, i))).alias("positions")))
@@ -97,29 +97,24 @@ def scan_licenses(docs: DataFrame, *, phrases: Mapping[str, str] = PHRASES,
     read = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words(F.col("text")).alias("w"))
     known = read.withColumn("known", F.array_intersect("w", F.lit(vocabulary)))
     places = F.concat(_none(_PLACES), *[_places(phrase, label) for phrase, label in phrases.items()])
-    # Where a template's key phrase stands, the places of its words are needed later.
-    quotes = F.concat(_none(_WORDS), *[
-        F.when(_holds(key) & (F.size(_phrase_starts(key)) > 0), _template_words(label, text)).otherwise(_none(_WORDS))
-        for label, (text, key) in templates.items()])
-    seen = durable(known.select("doc_id", "text_key", F.size("w").cast("long").alias("n_words"), "known",
-                                places.alias("places"), quotes.alias("quotes")), "licence-words")
-
-    # One row per licence word of the templates: how many documents hold it.
-    spread = {r["word"]: r["n"] for r in seen.select(F.explode("known").alias("word")).groupBy("word")
+    # One row per licence word: how many documents hold it. A word that none holds is the rarest.
+    spread = {r["word"]: r["n"] for r in known.select(F.explode("known").alias("word")).groupBy("word")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    postings = [(label, word, at, spread.get(word, 0)) for label, (text, _) in templates.items()
-                for at, word in enumerate(text.split())]
-    index = F.broadcast(docs.sparkSession.createDataFrame(postings, "label string, word string, at int, spread long"))
-
+    rare = {label: sorted(set(text.split()), key=lambda word: (spread.get(word, 0), word))[:RARE_WORDS] for label, (text, _) in templates.items()}
+    enough = lambda label: F.size(F.array_intersect("known", F.lit(rare[label]))) >= MIN_AGREEMENT * len(rare[label])
+    quotes = F.concat(_none(_WORDS), *[
+        F.when(enough(label) & _holds(key) & (F.size(_phrase_starts(key)) > 0), _rare_places(label, rare[label])).otherwise(_none(_WORDS))
+        for label, (_, key) in templates.items()])
+    seen = durable(known.select("doc_id", "text_key", F.size("w").cast("long").alias("n_words"), places.alias("places"), quotes.alias("quotes")),
+                   "licence-words")
+
+    postings = [(label, word, at, len(rare[label])) for label, (text, _) in templates.items()
+                for at, word in enumerate(text.split()) if word in rare[label]]
+    index = F.broadcast(docs.sparkSession.createDataFrame(postings, "label string, word string, at int, of int"))
     row = ["doc_id", "text_key", "label"]
     held = seen.where("size(quotes) > 0").select("doc_id", "text_key", F.explode("quotes").alias("q")).select(
         "doc_id", "text_key", "q.*").distinct()
-    rare = held.join(index, ["label", "word"]).groupBy(*row).agg(
-        F.slice(F.array_sort(F.collect_set(F.struct("spread", "word"))), 1, RARE_WORDS).alias("rare"))
-    votes = held.join(index, ["label", "word"]).join(
-        rare.withColumn("r", F.explode("rare")).select(*row, F.size("rare").alias("of"), F.col("r.word").alias("word")),
-        ["doc_id", "text_key", "label", "word"])
-    votes = votes.select(*row, "of", "word", F.explode("positions").alias("position"), "at")
+    votes = held.join(index, ["label", "word"]).select(*row, "of", "word", F.explode("positions").alias("position"), "at")
     agreed = votes.groupBy(*row, (F.col("position") - F.col("at")).alias("start")).agg(
         (F.count_distinct("word") / F.first("of")).alias("share")).where(F.col("share") >= MIN_AGREEMENT)
     quoted = agreed.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
