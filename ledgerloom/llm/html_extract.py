@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +24,9 @@ from ledgerloom.llm.labelled_pages import PAGES
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|[^<]+|<", re.S | re.I)
+# Closes whatever tag or quotes a page leaves open, so that no tag is searched for an end twice.
+_END = "'\">"
 _NAMES = re.compile(r"""\b(class|id|role|aria-label|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br del".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr param".split())
@@ -72,6 +75,13 @@ def parse(page: str) -> tuple[list[_Node], list[tuple[int, list[tuple[int, str]]
     nodes, stack = [_Node("", -1, ())], [0]
     blocks: list[tuple[int, list[tuple[int, str]]]] = []
     run: list[tuple[int, str]] = []
+    # Places in the stack by tag, so that what an end tag closes is found without a search.
+    open_at: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(tag: str, attributes: str) -> None:
+        nodes.append(_Node(tag, stack[-1], _features(tag, attributes)))
+        open_at[tag].append(len(stack))
+        stack.append(len(nodes) - 1)
 
     def end_block() -> None:
         nonlocal run
@@ -80,22 +90,24 @@ def parse(page: str) -> tuple[list[_Node], list[tuple[int, list[tuple[int, str]]
             run = []
 
     def close(tags: tuple[str, ...], within: tuple[str, ...]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            tag = nodes[stack[depth]].tag
-            if tag in tags:
-                del stack[depth:]
-                return
-            if tag in within:
-                return
-
-    for token in _TOKEN.finditer(page):
+        innermost = lambda names: max((open_at[name][-1] for name in names if open_at[name]), default=0)
+        depth = innermost(tags)
+        if depth > innermost(within):
+            for i in stack[depth:]:
+                open_at[nodes[i].tag].pop()
+            del stack[depth:]
+
+    for token in _TOKEN.finditer(page + _END):
         tag = token[3]
         if tag is None:
             if token[1] or token[0][:2] in ("<!", "<?"):
                 continue
-            run.append((stack[-1], token[0]))
+            text = page[token.start() : token.end()]
+            if len(stack) == 1 and text.strip():
+                push("p", "")  # text outside all elements is a paragraph
+            run.append((stack[-1], text))
             node = nodes[stack[-1]]
-            length = len(token[0].strip())
+            length = len(text.strip())
             node.texts += length
             if any(nodes[i].tag == "a" for i in stack[-3:]):
                 node.linked += length
@@ -113,20 +125,23 @@ def parse(page: str) -> tuple[list[_Node], list[tuple[int, list[tuple[int, str]]
         if tag in _ENDS:
             close(_ENDS[tag], ("ul", "ol", "dl", "table", "select"))
         if tag not in _VOID:
-            nodes.append(_Node(tag, stack[-1], _features(tag, token[4])))
-            stack.append(len(nodes) - 1)
+            push(tag, token[4])
     end_block()
     return nodes, blocks
 
 
 def _evidence(nodes: list[_Node]) -> list[tuple[str, ...]]:
     """Features of each element, with what its whole subtree holds."""
-    texts, linked = [n.texts for n in nodes], [n.linked for n in nodes]
+    texts, linked, links = [n.texts for n in nodes], [n.linked for n in nodes], [n.tag == "a" for n in nodes]
     for i in range(len(nodes) - 1, 0, -1):
         texts[nodes[i].parent] += texts[i]
         linked[nodes[i].parent] += linked[i]
-    return [(*n.features, "links" if t and k > 0.5 * t else "prose", "long" if t > 200 else "short" if t < 40 else "middle")
-            for n, t, k in zip(nodes, texts, linked)]
+        links[nodes[i].parent] += links[i]
+    # Menus link single words, articles whole sentences.
+    kind = lambda text, link, n: "prose" if link <= 0.5 * text else "linked prose" if link > 60 * n else "links"
+    # The page as a whole, the first node, speaks for nothing.
+    return [(), *[(*n.features, kind(t, k, m), "long" if t > 200 else "short" if t < 40 else "middle")
+                  for n, t, k, m in list(zip(nodes, texts, linked, links))[1:]]]
 
 
 def content_marginals(nodes: list[_Node], evidence: list[tuple[str, ...]], model: Model) -> tuple[list[float], float]:
@@ -150,8 +165,11 @@ def content_marginals(nodes: list[_Node], evidence: list[tuple[str, ...]], model
     return both, alike
 
 
-def train(pages: list[str] = PAGES, steps: int = 300, rate: float = 0.2) -> Model:
-    """Maximise the likelihood of the labels: text under ``data-main`` is content, down to a ``data-not``."""
+def train(pages: list[str] = PAGES, steps: int = 300, rate: float = 0.5) -> Model:
+    """Maximise the likelihood of the labels: text under ``data-main`` is content, down to a ``data-not``.
+
+    Steps shrink with the slopes met so far, so that common features settle as well as rare ones.
+    """
     examples = []
     for page in pages:
         nodes, _ = parse(page)
@@ -159,9 +177,12 @@ def train(pages: list[str] = PAGES, steps: int = 300, rate: float = 0.2) -> Mode
         truth = [0]
         for node, mark in zip(nodes[1:], marks):
             truth.append(1 if "data-main" in mark else 0 if "data-not" in mark else truth[node.parent])
+        # The page is content if any part right below it is.
+        truth[0] = max(label for node, label in zip(nodes[1:], truth[1:]) if node.parent == 0)
         examples.append((nodes, _evidence(nodes), truth))
     model = Model({}, 1.0)
-    n = sum(len(nodes) for nodes, _, _ in examples)
+    met: defaultdict[str, float] = defaultdict(lambda: 1e-6)
+    step = lambda name, slope: rate * slope / math.sqrt(met[name])
     for _ in range(steps):
         slopes, slope = {f: -0.02 * w for f, w in model.weights.items()}, -0.02 * model.agree
         for nodes, evidence, truth in examples:
@@ -171,7 +192,9 @@ def train(pages: list[str] = PAGES, steps: int = 300, rate: float = 0.2) -> Mode
                 off = label - 1 / (1 + math.exp(-max(min(x, 30), -30)))
                 for f in features:
                     slopes[f] = slopes.get(f, 0.0) + off
-        model = Model({f: model.weights.get(f, 0.0) + rate * s for f, s in slopes.items()}, max(0.0, model.agree + rate * slope / n * 10))
+        for name, s in (*slopes.items(), ("agree", slope)):
+            met[name] += s * s
+        model = Model({f: model.weights.get(f, 0.0) + step(f, s) for f, s in slopes.items()}, max(0.0, model.agree + step("agree", slope)))
     return model
 
 

@@ -6,6 +6,8 @@ text is content, ``data-not`` one inside it that is not.
 
 _P = "Rivers carry sand from the hills to the sea, and over many years the sand builds new land along the shore, where reeds soon grow."
 _Q = "In spring the water rises, the fields lie under it for weeks, and the farmers wait, as they always have, for the first dry day."
+_R = "The old bridge was closed last week. Engineers had found two cracks in its western arch, and repairs will take until autumn."
+_S = "Bread was baked in the village oven on Saturdays only, so each family marked its loaves with a sign of its own."
 _MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/about">About us</a></li></ul>'
 
 PAGES = [
@@ -33,4 +35,16 @@ PAGES = [
     f"""<html><body><div role="alert"><p>{_P}</p></div><div role="main" data-main><p>{_Q}</p><p>Yes.</p><dl><dt>Ebb</dt><dd>Water goes out.</dd></dl></div>
     <div role="complementary"><p>{_Q}</p></div><div class="modal popup"><p>{_P}</p></div><div class="copyright">{_Q}</div></body></html>""",
     f"""<html><body><p data-main>{_P}</p><p data-main>{_Q}</p><h2 data-main>Later</h2><p data-main>All was calm.</p><footer>{_P}</footer></body></html>""",
+    f"""<html><body><nav>{_MENU}</nav><article data-main><h1>The bridge</h1><p>{_R}</p><p><a href="/report">{_S}</a></p>
+    <ul><li><a href="/a">How the arch was built in a single summer</a></li><li><a href="/b">What the engineers found</a></li></ul></article>
+    <div class="related"><a href="/c">{_R}</a></div><footer><a href="/d">Imprint and contact</a></footer></body></html>""",
+    f"""<html><body><div><a href="/">Home</a> <a href="/all">All texts</a></div><div data-main><div>{_S}</div><div>{_R}</div></div></body></html>""",
+    f"""<div data-main>{_R}</div>""",
+    f"""<body><div><a href="/">Home</a> <a href="/all">All texts</a></div><div data-main>{_S}</div><div data-main>{_Q}</div></body>""",
+    f"""<body><div><a href="/">Home</a></div><div data-main>{_R}</div><div data-main>{_P}</div><div class="footer">{_S}</div></body>""",
+    f"""<table><tr><td><a href="/">Home</a> <a href="/all">All texts</a></td><td data-main>{_P}</td></tr></table>""",
+    f"""<p data-main>{_P} {_S}</p>""",
+    f"""<body><div data-main>{_S}<br><br>{_R} <a href="/e">{_S}</a></div><div class="footer">{_R}</div></body>""",
+    f"""<p data-main><a href="/f">{_R}</a></p><p data-main>{_S}</p><p data-main>Bread.</p>""",
+    f"""<html><body><table><tr><td>{_MENU}</td><td data-main><b>Oven</b><br>{_S}<div>{_R}</div></td></tr></table></body></html>""",
 ]
