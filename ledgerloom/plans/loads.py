@@ -29,7 +29,7 @@ from ledgerloom.operators.silver import compact_silver as compact
 from ledgerloom.operators.silver import stamp_run
 from ledgerloom.operators.totals import daily_totals, daily_totals_between, sum_daily
 from ledgerloom.plans.flow import BatchFlow, StopRequested
-from ledgerloom.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY
+from ledgerloom.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_COLUMNS, SILVER_SCHEMA, TOTALS_COLUMNS, TOTALS_KEY
 from ledgerloom.session import durable, scratch_path
 from ledgerloom.sources import landing
 from ledgerloom.sources.tables import (
@@ -41,6 +41,7 @@ from ledgerloom.sources.tables import (
     table_property,
     write_table,
 )
+from ledgerloom.sources.versions import TableVersions
 
 log = logging.getLogger("ledgerloom")
 
@@ -178,19 +179,23 @@ def backfill_totals_range(
     return read_table(spark, target).select(*TOTALS_COLUMNS)
 
 
-def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append newly landed files to bronze and recompute only the customer-days they touch.
 
-    Only IDs that have a row on a touched customer-day can change a touched
-    total, so deduplication runs over those IDs' rows alone.
+    The stored tables are ``bronze`` and ``silver`` under ``root``; a first run
+    copies them from ``data_dir``, later ones add to them.  Only IDs that have a
+    row on a touched customer-day can change a touched total, so deduplication
+    runs over those IDs' rows alone.
     """
-    root = scratch_path(spark, "incremental")
-    bronze = _t(spark, data_dir, "txn_bronze")
-    new_rows = landing.parse_landing_lines(landing.new_landing_lines(_t(spark, data_dir, "landing_lines"), bronze))
-    new_path = f"{root}/bronze_new"
-    write_table(new_rows.select(*BRONZE_COLUMNS), new_path, stage="bronze_append")
-    new_rows = read_table(spark, new_path)
-    all_rows = bronze.select(*BRONZE_COLUMNS).unionByName(new_rows)
+    root = root or scratch_path(spark, "incremental")
+    stored = TableVersions(spark, root)
+    if stored.table("silver") is None:
+        write_table(_t(spark, data_dir, "txn_bronze").select(*BRONZE_COLUMNS), f"{root}/bronze", stage="bronze")
+        stored.publish({"silver": _t(spark, data_dir, "silver_totals")})
+    bronze = read_table(spark, f"{root}/bronze")
+    new_rows = durable(landing.parse_landing_lines(landing.new_landing_lines(_t(spark, data_dir, "landing_lines"), bronze)), "landed")
+    append_checked(new_rows.select(*BRONZE_COLUMNS), f"{root}/bronze", BRONZE_SCHEMA, stage="bronze_append")
+    all_rows = read_table(spark, f"{root}/bronze")
 
     touched = (
         new_rows.where(F.col("customer_id").isNotNull())
@@ -212,17 +217,15 @@ def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         (fresh["customer_id"] == touched["customer_id"]) & fresh["transaction_date"].eqNullSafe(touched["transaction_date"]),
         "left_semi",
     )
-    silver = _t(spark, data_dir, "silver_totals")
-    result_path = f"{root}/touched_totals"
-    write_table(result, result_path, stage="touched_totals")
-    result = read_table(spark, result_path)
+    silver = stored.table("silver")
+    result = durable(result, "touched-totals")
     # A touched day that has lost its last clean row has no new total, and its old one must go too.
     kept = silver.join(
         touched,
         (silver["customer_id"] == touched["customer_id"]) & silver["transaction_date"].eqNullSafe(touched["transaction_date"]),
         "left_anti",
     )
-    write_table(kept.unionByName(stamp_run(result)), f"{root}/silver", stage="silver_replace")
+    stored.publish({"silver": kept.unionByName(stamp_run(result))})
     return result.select(*TOTALS_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """The batch flow, restarts, incremental totals and silver appends, against DuckDB over a brute-force bronze."""
 
 from collections import Counter
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -11,8 +12,9 @@ from datafolders import data_root
 from ledgerloom.operators import serving, totals
 from ledgerloom.plans import loads
 from ledgerloom.plans.flow import BatchFlow, StopRequested
-from ledgerloom.schemas import SILVER_SCHEMA
+from ledgerloom.schemas import BRONZE_SCHEMA, LANDING_LINE_SCHEMA, SILVER_SCHEMA
 from ledgerloom.sources.tables import SchemaMismatch, append_checked
+from ledgerloom.sources.versions import TableVersions
 
 MONEY = 0.0100001
 
@@ -97,6 +99,24 @@ def test_incremental_totals(spark, folder):
     _close([tuple(r) for r in loads.incremental_daily_totals(spark, data_dir).collect()], want)
 
 
+def test_incremental_run_stores_bronze_and_silver(spark, tmp_path):
+    # Made-up rows. T1 counts for C1 on the first; an earlier-landed copy that is invalid takes that total away.
+    at = lambda h: datetime(2024, 10, 5, h)
+    bronze = [("b.csv", 0, at(9), "T1", "C1", 5.0, "2024-10-01", "A"), ("b.csv", 1, at(9), "T2", "C2", 7.0, "2024-10-01", "A")]
+    lines = [("a.csv", 1, at(8), "header"), ("a.csv", 2, at(8), "T1,C1,-1,2024-10-01,A"), ("a.csv", 3, at(8), "T3,C3,2.5,2024-10-02,A"), ("b.csv", 1, at(9), "x")]
+    day = lambda d: date(2024, 10, d)
+    silver = [("C1", day(1), 5.0, at(10)), ("C2", day(1), 7.0, at(10)), ("C3", day(2), 1.0, at(10)), ("C3", None, 1.0, at(10))]
+    for name, rows, schema in (("txn_bronze", bronze, BRONZE_SCHEMA), ("landing_lines", lines, LANDING_LINE_SCHEMA), ("silver_totals", silver, SILVER_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    root = str(tmp_path / "stored")
+    for want in ([("C3", day(2), 2.5)], []):  # the second run finds nothing new
+        assert [tuple(r) for r in loads.incremental_daily_totals(spark, str(tmp_path / "in"), root).collect()] == want
+        kept = spark.read.parquet(f"{root}/bronze").select("source_file", "row_idx", "transaction_id").collect()
+        assert sorted(map(tuple, kept)) == [("a.csv", 0, "T1"), ("a.csv", 1, "T3"), ("b.csv", 0, "T1"), ("b.csv", 1, "T2")]
+        stored = TableVersions(spark, root).table("silver").select("customer_id", "transaction_date", "daily_total").collect()
+        assert Counter(map(tuple, stored)) == Counter([("C2", day(1), 7.0), ("C3", day(2), 2.5), ("C3", None, 1.0)])
+
+
 def test_append_to_silver_keeps_rows_and_checks_schema(spark, sf001, tmp_path):
     out = loads.append_totals_to_silver(spark, sf001)
     silver = pd.read_parquet(f"{sf001}/silver_totals.parquet")
