@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Each tree splits space again and again by a random direction at the median of
-a sample.  Vectors close to a split go to both sides (spill), so a similar
+Each tree splits space again and again, at every level by another random
+direction and in every node at the median of a sample.  Vectors close to a split go to both sides (spill), so a similar
 pair rarely ends in different leaves, and with several trees hardly ever in
 all of them.  Vectors are compared within their leaves, exactly and in double
 precision, and linked pairs are united to groups.
@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ledgerloom.llm.components import component_roots
 from ledgerloom.session import durable
@@ -29,24 +30,38 @@ TREES = 8
 # Trees are fitted on at most about this many vectors; every vector is then sent through them.
 SAMPLE_ROWS = 50_000
 LEAF_ROWS = 2_000
+# From this depth on, which two billion vectors reach, leaves grow and are compared in more blocks.
+MAX_DEPTH = 20
+# A median is taken over at least about so many vectors.
+MEDIAN_ROWS = 8
 # Half width, on unit vectors, of the band around a split that goes to both sides.
 SPILL = 0.03
 BLOCK_ROWS = 2_048
 
 
 def grow_forest(sample: np.ndarray, depth: int, trees: int, seed: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
-    """For each tree and level, the direction and median split of every node."""
+    """For each tree and level, the direction and the split of every node.
+
+    Where a node holds too little of the sample, the split is the median of the
+    nearest node above it that holds enough: directions are drawn independently,
+    so that one is about as good.
+    """
     draw = np.random.default_rng(seed)
+    known = int(np.log2(max(len(sample) // MEDIAN_ROWS, 1)))
     forest = []
     for _ in range(trees):
         node, levels = np.zeros(len(sample), np.int64), []
         for level in range(depth):
-            directions = draw.standard_normal((2**level, sample.shape[1]))
-            directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-            at = np.einsum("ij,ij->i", sample, directions[node])
-            splits = np.array([np.median(at[node == k]) if (node == k).any() else 0.0 for k in range(2**level)])
-            levels.append((directions, splits))
-            node = node * 2 + (at > splits[node])
+            direction = draw.standard_normal(sample.shape[1])
+            direction /= np.linalg.norm(direction)
+            at = sample @ direction
+            order = np.lexsort((at, node))
+            size = np.bincount(node, minlength=2 ** min(level, known))
+            middle = np.cumsum(size) - size + (size - 1) // 2
+            median = np.where(size > 0, at[order][np.minimum(middle, len(sample) - 1)], 0.0) if len(sample) else np.zeros(len(size))
+            levels.append((direction, np.repeat(median, 2 ** max(level - known, 0))))
+            if level < known:
+                node = node * 2 + (at > median[node])
         forest.append(levels)
     return forest
 
@@ -56,8 +71,8 @@ def leaves_of(vectors: np.ndarray, forest, spill: float = SPILL) -> tuple[np.nda
     rows_out, leaves_out = [], []
     for tree, levels in enumerate(forest):
         rows, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        for directions, splits in levels:
-            off = np.einsum("ij,ij->i", vectors[rows], directions[node]) - splits[node]
+        for direction, splits in levels:
+            off = (vectors @ direction)[rows] - splits[node]
             left, right = off <= spill, off > -spill
             rows, node = np.concatenate((rows[left], rows[right])), np.concatenate((node[left] * 2, node[right] * 2 + 1))
         rows_out.append(rows)
@@ -115,7 +130,9 @@ def similar_vectors(vectors: DataFrame, *, min_cosine: float = MIN_COSINE, trees
     usable = F.expr("""label is not null and size(embedding) > 0
         and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))
         and exists(embedding, x -> x <> 0)""")
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Single-precision vectors travel as they are and are compared in double precision.
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select("vec_id", "label", F.col("embedding").cast(kind).alias("embedding"))
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
         "key", F.when(F.col("usable"), F.struct(F.xxhash64("label", "embedding").alias("x"), F.hash("embedding", "label").alias("y"))))
     distinct = durable(
@@ -126,9 +143,9 @@ def similar_vectors(vectors: DataFrame, *, min_cosine: float = MIN_COSINE, trees
     counted = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     n, width = counted[0], counted[1] or 1
     share = min(1.0, SAMPLE_ROWS / max(n, 1))
-    chosen = distinct.where((F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    chosen = distinct.where(F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53) < share)
     sample = chosen.select("embedding").toPandas()["embedding"]
-    depth = max(0, min(int(np.ceil(np.log2(max(n, 1) / LEAF_ROWS))), int(np.log2(max(len(sample), 32) / 32))))
+    depth = max(0, min(int(np.ceil(np.log2(max(n, 1) / LEAF_ROWS))), MAX_DEPTH))
     forest = vectors.sparkSession.sparkContext.broadcast(
         grow_forest(_unit(sample, width) if len(sample) else np.zeros((0, width)), depth, trees, seed))
 
@@ -140,7 +157,7 @@ def similar_vectors(vectors: DataFrame, *, min_cosine: float = MIN_COSINE, trees
             yield frame.assign(leaves=np.split(leaf[order], cuts)) if len(frame) else frame.assign(leaves=[])
 
     placed = distinct.select("vec", "label", "embedding", "copies").mapInPandas(
-        assign, "vec long, label int, embedding array<double>, copies long, leaves array<long>")
+        assign, f"vec long, label int, embedding {kind}, copies long, leaves array<long>")
     placed = durable(placed, "leaves")
     sent = placed.withColumn("leaf", F.explode_outer("leaves")).withColumn("width", F.size("embedding"))
     group = ["label", "width", "leaf"]
