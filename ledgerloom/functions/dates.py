@@ -28,6 +28,22 @@ def parse_mixed_date(text: Column | str) -> Column:
     return F.coalesce(iso, slash)
 
 
+def parse_mixed_time(text: Column | str) -> Column:
+    """Date and time of a raw transaction time text as a wall-clock time: ISO first, then day-first, else NULL.
+
+    What follows is ignored, offsets included.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+
+    def read(pattern: str, *order: int) -> Column:
+        part = lambda group: F.regexp_extract(text, pattern, group).try_cast("int") if group else F.lit(0)
+        made = F.try_make_timestamp_ntz(*[part(group) for group in order])
+        return F.when(part(order[-1]) < 60, made)  # a 60th second would count as the next minute
+
+    return F.coalesce(read(r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{2}):(\d{2})", 1, 2, 3, 4, 5, 6),
+                      read(r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})", 3, 2, 1, 4, 5, 0))
+
+
 def slash_date_prefix(text: Column | str) -> Column:
     """True when the text starts, after optional white space, with d/M/yyyy digits."""
     text = F.col(text) if isinstance(text, str) else text

@@ -1,4 +1,4 @@
-"""Erase a customer from every stored table.
+"""Erase a customer from every stored table, or make all customers unrecognisable in a copy.
 
 Landing files and stream logs are cleaned with the tables built from them, so
 that no later rebuild or fold brings the customer back.  All tables are written
@@ -7,12 +7,14 @@ anew as one version, and readers switch to it once every table is complete.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import LANDING_HEADER
+from ledgerloom.operators.customers import pseudonym
+from ledgerloom.schemas import BRONZE_COLUMNS, LANDING_HEADER
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.landing import second_field
 from ledgerloom.sources.tables import read_table, table_path
@@ -48,6 +50,19 @@ def without_customer(table: DataFrame, customer: str, seen: Observation | None =
         "line", F.when(F.col("_match"), F.lit(LANDING_HEADER)).otherwise(F.col("line"))).drop("_match")
 
 
+def pseudonymized_copy(spark: SparkSession, data_dir: str, secret: str | None = None, root: str | None = None) -> DataFrame:
+    """Copy the raw, silver and serving tables with pseudonyms for customers; returns the raw copy.
+
+    The same ``secret`` gives the same pseudonyms in a later copy.  Without one
+    a new secret is drawn and forgotten.  It is never stored with the copies.
+    """
+    secret = secret or secrets.token_hex(32)
+    versions = TableVersions(spark, root or scratch_path(spark, "pseudonymized"))
+    versions.publish({name: read_table(spark, table_path(data_dir, name)).withColumn("customer_id", pseudonym(F.col("customer_id"), secret))
+                      for name in ("txn_bronze", "served_txns", "silver_totals", "served_totals")})
+    return versions.table("txn_bronze").select(*BRONZE_COLUMNS)
+
+
 def erase_customer(spark: SparkSession, data_dir: str, customer: str = "C10042", root: str | None = None) -> DataFrame:
     """Write all tables that know customers anew without ``customer``; returns the row counts of each."""
     versions = TableVersions(spark, root or scratch_path(spark, "erased"))

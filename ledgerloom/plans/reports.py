@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import arrival, cleaning, profiling, serving, silver, sketches, totals
+from ledgerloom.operators import arrival, cleaning, customers, profiling, serving, silver, sketches, totals, tracing
 from ledgerloom.operators.anomaly import score_amounts
 from ledgerloom.operators.files import late_landed_files as late_files
 from ledgerloom.sources.tables import read_table, table_path
@@ -205,6 +205,21 @@ def rolling_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.rolling_spend(_t(spark, data_dir, "served_totals"))
 
 
+def card_velocity_alerts(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
+    """Purchases that follow others by the same customer within an hour."""
+    return customers.velocity_alerts(_t(spark, data_dir, "txn_bronze"), min_count)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first week buy again in later weeks."""
+    return customers.weekly_retention(_t(spark, data_dir, "served_totals"))
+
+
+def trace_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every requested transaction ID between raw file and daily total."""
+    return tracing.trace_transactions(_t(spark, data_dir, "txn_lookups"), _t(spark, data_dir, "txn_bronze"), _t(spark, data_dir, "served_txns"))
+
+
 def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files whose rows bronze holds more than once, i.e. a batch that landed twice."""
     return profiling.repeated_landing_files(_t(spark, data_dir, "txn_bronze"))

@@ -10,11 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from datafolders import data_root
+from ledgerloom.operators.customers import velocity_alerts
 from ledgerloom.operators.serving import NullKeyError, rolling_spend
 from ledgerloom.operators.silver import silver_as_of, silver_history
 from ledgerloom.plans import loads
 from ledgerloom.plans.connector import StoreTable, send_totals, send_transactions, serve_through_connector
-from ledgerloom.plans.erasure import CUSTOMER_TABLES, erase_customer
+from ledgerloom.plans.erasure import CUSTOMER_TABLES, erase_customer, pseudonymized_copy
+from ledgerloom.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from ledgerloom.sources.tables import (
     ORDER_PROPERTY,
     SchemaMismatch,
@@ -130,6 +132,33 @@ def test_erased_customer_is_gone_and_first_lines_stay_headers(spark, tmp_path):
     assert all(r["n_matched"] == 0 for r in erase_customer(spark, str(tmp_path / "again")).collect())
 
 
+def test_pseudonymized_copy_keeps_everything_but_names(spark, tmp_path, odd):
+    original = read_table(spark, table_path(odd, "txn_bronze")).select(BRONZE_COLUMNS).collect()
+    copy = pseudonymized_copy(spark, odd, "made up for this test", str(tmp_path / "a")).collect()
+    other = lambda rows: _bag(tuple(v for k, v in r.asDict().items() if k != "customer_id") for r in rows)
+    assert other(copy) == other(original)
+    texts = {r["customer_id"] for r in original} - {None}
+    sizes = lambda rows: sorted(Counter(r["customer_id"] for r in rows if r["customer_id"] is not None).values())
+    names = {r["customer_id"] for r in copy} - {None}
+    assert sizes(copy) == sizes(original) and not names & texts and len(names) == len(texts)
+    left = TableVersions(spark, str(tmp_path / "a"))
+    totals = left.table("served_totals").join(left.table("txn_bronze").select("customer_id").distinct(), "customer_id", "left_semi").count()
+    given = read_table(spark, table_path(odd, "served_totals")).join(read_table(spark, table_path(odd, "txn_bronze")).select("customer_id").distinct(), "customer_id", "left_semi")
+    assert totals == given.count() > 0
+    again = pseudonymized_copy(spark, odd, "made up for this test")
+    assert {r[0] for r in again.select("customer_id").distinct().collect()} - {None} == names
+    assert not {r[0] for r in pseudonymized_copy(spark, odd).select("customer_id").distinct().collect()} & names
+
+
+def test_velocity_counts_sixty_minutes_with_both_ends(spark):
+    at = datetime(2024, 10, 1)
+    times = ["2024-10-01T09:00:00Z", "01/10/2024 9:30", " 2024-10-1T10:00:00+05:00", "2024-10-01T10:00:01Z", "2024-10-01T10:00:60Z", "2024-02-30T10:00:00Z", "2024-10-01"]
+    rows = [("a.csv", i, at, f"T{i}", "C1", 1.0, t, "A") for i, t in enumerate(times)]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    got = velocity_alerts(bronze, 1).orderBy("event_time").collect()
+    assert [(r["transaction_id"], r["n_hour"], r["spend_hour"]) for r in got] == [("T0", 1, 1.0), ("T1", 2, 2.0), ("T2", 3, 3.0), ("T3", 3, 3.0)]
+
+
 def test_history_agrees_with_silver_at_any_moment(spark, odd):
     silver = read_table(spark, table_path(odd, "silver_totals"))
     history = silver_history(silver).cache()
