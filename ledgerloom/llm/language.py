@@ -10,7 +10,6 @@ largest share.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, cycle, islice
@@ -29,9 +28,7 @@ SAMPLE_DOCS = 400
 PASSAGES = 6
 PASSAGE_WORDS = 24
 STEPS = 40
-# Characters such as fractions and raised digits, which count as word characters without being letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 # Words scored together, and distinct words remembered, per task; both only bound memory.
 _AT_ONCE = 1_000_000
 _REMEMBERED = 500_000
@@ -124,6 +121,11 @@ def _level(scores: np.ndarray) -> np.ndarray:
     return np.clip(scores - scores.max(axis=1, keepdims=True), -30, 0)
 
 
+def _letters(word: str) -> list[str]:
+    """The parts of ``word`` between fractions, raised digits and the like, which the pattern takes for letters."""
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+
+
 class _Tagger:
     """Scores texts with a model, remembering the words it has met."""
 
@@ -134,7 +136,11 @@ class _Tagger:
 
     def ids(self, text: str | None) -> np.ndarray:
         found = _WORD.findall(text.lower()) if text else []
-        new = list(set(found).difference(self.rows))
+        new = set(found).difference(self.rows)
+        if not all(map(str.isalpha, new)):
+            found = [part for word in found for part in _letters(word)]
+            new = set(found).difference(self.rows)
+        new = list(new)
         if new:
             get, none = self.model.features.get, len(self.model.features)
             held = [[get(f, none) for f in word_features(word)] for word in new]
