@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import arrival, cleaning, customers, profiling, serving, silver, sketches, totals, tracing
+from ledgerloom.operators import arrival, cleaning, customers, profiling, segments, serving, silver, sketches, totals, tracing
 from ledgerloom.operators.anomaly import score_amounts
 from ledgerloom.operators.files import late_landed_files as late_files
 from ledgerloom.sources.tables import read_table, table_path
@@ -215,6 +215,11 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.weekly_retention(_t(spark, data_dir, "served_totals"))
 
 
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Customers in ``k`` groups by how much, how often and how recently they buy."""
+    return segments.segment_customers(_t(spark, data_dir, "served_totals"), k)
+
+
 def trace_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every requested transaction ID between raw file and daily total."""
     return tracing.trace_transactions(_t(spark, data_dir, "txn_lookups"), _t(spark, data_dir, "txn_bronze"), _t(spark, data_dir, "served_txns"))
