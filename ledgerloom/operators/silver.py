@@ -95,12 +95,11 @@ FROM silver_totals GROUP BY 1, 2 HAVING count(DISTINCT daily_total) >= 2
 SILVER_HISTORY_SQL = """
 WITH runs AS (
   SELECT customer_id, transaction_date, written_at, max(daily_total) AS daily_total FROM silver_totals GROUP BY ALL
-), changes AS (
-  SELECT * FROM runs
-  QUALIFY row_number() OVER key = 1 OR daily_total IS DISTINCT FROM lag(daily_total) OVER key
-  WINDOW key AS (PARTITION BY customer_id, transaction_date ORDER BY written_at)
-)
-SELECT customer_id, transaction_date, row_number() OVER key AS version, daily_total, written_at AS valid_from,
-  lead(written_at) OVER key AS valid_to
-FROM changes WINDOW key AS (PARTITION BY customer_id, transaction_date ORDER BY written_at)
+), compared AS (
+  SELECT *, row_number() OVER w AS run, lag(daily_total) OVER w AS before FROM runs
+  WINDOW w AS (PARTITION BY customer_id, transaction_date ORDER BY written_at)
+), changes AS (SELECT * FROM compared WHERE run = 1 OR daily_total IS DISTINCT FROM before)
+SELECT customer_id, transaction_date, row_number() OVER w AS version, daily_total, written_at AS valid_from,
+  lead(written_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY customer_id, transaction_date ORDER BY written_at)
 """
