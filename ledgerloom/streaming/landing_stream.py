@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.schemas import BRONZE_COLUMNS, LANDING_LINE_SCHEMA
 from ledgerloom.session import durable
 from ledgerloom.sources.landing import parse_landing_lines
-from ledgerloom.streaming.epochs import EpochLog
+from ledgerloom.streaming.epochs import EpochLog, start_batches
 
 log = logging.getLogger("ledgerloom")
 
@@ -61,6 +61,4 @@ class LandingToBronze:
         log.info("landing stream: batch %d written", epoch)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
+        return start_batches(self.spark, self._handle, stream, checkpoint, available_now)

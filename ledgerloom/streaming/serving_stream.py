@@ -30,10 +30,13 @@ from ledgerloom.operators.cleaning import is_valid
 from ledgerloom.operators.serving import upsert
 from ledgerloom.schemas import ARRIVAL_COLUMNS, BRONZE_SCHEMA, RAW_COLUMNS, TOTALS_COLUMNS, TOTALS_KEY, VALUE_COLUMNS
 from ledgerloom.operators.totals import CLEAN_CTE
-from ledgerloom.streaming.epochs import FOLD_EVERY, EpochLog
+from ledgerloom.streaming.epochs import FOLD_EVERY, EpochLog, start_batches
 
 log = logging.getLogger("ledgerloom")
 
+# The keys of a batch are sent to every task up to this number; those of a larger batch are matched by a shuffle.
+BROADCAST_KEYS = 4_000_000
+
 
 def bronze_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw rows from a folder of bronze Parquet files, oldest file first."""
@@ -43,12 +46,6 @@ def bronze_stream(spark: SparkSession, folder: str, files_per_trigger: int | Non
     return reader.parquet(folder)
 
 
-def _start(handler, stream: DataFrame, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 class RawServingStream:
     """Upserts streamed raw rows into the serving table keyed on transaction_id."""
 
@@ -72,7 +69,7 @@ class RawServingStream:
         log.info("raw serving stream: batch %d, %d rows with a NULL ID dropped", epoch, n)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        return _start(self._handle, stream, checkpoint, available_now)
+        return start_batches(self.spark, self._handle, stream, checkpoint, available_now)
 
     def null_ids_dropped(self) -> int:
         """NULL-ID rows dropped over all committed batches."""
@@ -89,19 +86,13 @@ class RawServingStream:
 
 _FIRST_COPY_COLUMNS = ["transaction_id", *ARRIVAL_COLUMNS, "customer_id", "amount", "transaction_date"]
 _ID_KEY = ["_id_day", "_id_key", "_id_null"]
-_KEPT_SCHEMA = (
-    "_id_key string, _id_null boolean, "
-    "arrival struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
-    "customer_id string, amount double, day date, valid boolean, epoch long, _id_day string"
-)
-_KEPT_VALUES = ["epoch", "arrival", "customer_id", "amount", "day", "valid"]
+_COPY = "arrival struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, customer_id string, amount double, day date, valid boolean"
+# ``replaced`` is the copy that a batch took a row in place of.
+_KEPT_SCHEMA = f"_id_key string, _id_null boolean, {_COPY}, replaced struct<{_COPY}>, epoch long, _id_day string"
+_COPY_COLUMNS = ["arrival", "customer_id", "amount", "day", "valid"]
 _DELTAS_SCHEMA = (
     "customer_id string, transaction_date date, amount_sum double, nan_rows long, n_rows long, epoch long, _day string"
 )
-_PREV_TYPE = (
-    "struct<epoch: long, arrival: struct<landed_at: timestamp_ntz, source_file: string, row_idx: int>, "
-    "customer_id: string, amount: double, day: date, valid: boolean>"
-)
 # Days from 1970 to 2099 have a partition each and everything else shares one, so there are at most 48,361.
 _CALENDAR_DAY = r"\A(?:19[7-9]|20[0-9])[0-9](?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
 
@@ -125,9 +116,20 @@ def _partition_filter(df: DataFrame, batch_values: DataFrame, column: str) -> Da
     return df.where(F.col(column).isin([r[0] for r in batch_values.select(column).distinct().collect()]))
 
 
+def _with_keys_of(df: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``key`` occurs in ``batch``, and the few others whose key has the same hash.
+
+    Earlier rows are many and a batch is small, so it is the batch's keys that move.
+    """
+    keys = batch.select(F.xxhash64(*key).alias("_hash"))
+    if batch.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return df.join(keys, F.xxhash64(*[df[c] for c in key]) == keys["_hash"], "left_semi")
+
+
 def _latest_kept(rows: DataFrame) -> DataFrame:
     """The copy last kept of every ID."""
-    return rows.groupBy(*_ID_KEY).agg(F.max(F.struct(*_KEPT_VALUES)).alias("_last")).select(*_ID_KEY, "_last.*")
+    return rows.groupBy(*_ID_KEY).agg(F.max(F.struct("epoch", *_COPY_COLUMNS)).alias("_last")).select(*_ID_KEY, "_last.*")
 
 
 def _summed_deltas(rows: DataFrame) -> DataFrame:
@@ -178,17 +180,17 @@ class DailyTotalsStream:
         )
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
-        cand = self._candidates(batch).persist()
+        cand = self._candidates(batch)
         kept = self.kept.read(before=epoch)
         if kept is None:
-            joined = cand.withColumn("_prev", F.lit(None).cast(_PREV_TYPE))
+            changes = cand.withColumn("replaced", F.lit(None).cast(f"struct<{_COPY}>"))
         else:
-            kept = _partition_filter(kept, cand, "_id_day").join(cand.select(*_ID_KEY), _ID_KEY, "left_semi")
-            latest = kept.groupBy(*_ID_KEY).agg(F.max(F.struct(*_KEPT_VALUES)).alias("_prev"))
-            joined = cand.join(latest, _ID_KEY, "left")
-        take = F.col("_prev").isNull() | (F.col("arrival") < F.col("_prev.arrival"))
-        changes = joined.where(take).persist()
-        self.kept.write(changes.select(*_ID_KEY, "arrival", "customer_id", "amount", "day", "valid"), epoch)
+            ids = _id_key(batch.select("transaction_id"))
+            latest = _latest_kept(_with_keys_of(_partition_filter(kept, ids, "_id_day"), ids, _ID_KEY))
+            latest = latest.select(*_ID_KEY, F.struct(*_COPY_COLUMNS).alias("replaced"))
+            changes = cand.join(latest, _ID_KEY, "left").where(F.col("replaced").isNull() | (F.col("arrival") < F.col("replaced.arrival")))
+        self.kept.write(changes, epoch)
+        changes = self.kept.written(epoch)
 
         def contribution(row: str | None, sign: int) -> DataFrame:
             """Per-row change to a day: the taken copy adds (sign 1), the replaced one is taken back (-1)."""
@@ -207,23 +209,19 @@ class DailyTotalsStream:
 
         deltas = (
             contribution(None, 1)
-            .unionByName(contribution("_prev", -1))
+            .unionByName(contribution("replaced", -1))
             .groupBy(*TOTALS_KEY)
             .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("nan_rows").alias("nan_rows"),
                  F.sum("n_rows").alias("n_rows"))
         )
         deltas = deltas.withColumn("_day", _day_partition(F.date_format("transaction_date", "yyyyMMdd")))
         self.deltas.write(deltas, epoch)
-        changes.unpersist()
-        cand.unpersist()
 
-        touched = self.deltas.read(before=epoch + 1).where(F.col("epoch") == epoch).select(*TOTALS_KEY, "_day")
+        touched = self.deltas.written(epoch).select(*TOTALS_KEY, "_day")
         history = _partition_filter(self.deltas.read(before=epoch + 1), touched, "_day")
-        key = (history["customer_id"] == touched["customer_id"]) & history["transaction_date"].eqNullSafe(
-            touched["transaction_date"]
-        )
+        # A total that comes along because its key has the same hash is complete as well.
         totals = (
-            history.join(touched, key, "left_semi")
+            _with_keys_of(history, touched, TOTALS_KEY)
             .groupBy(*TOTALS_KEY)
             .agg(F.sum("amount_sum").alias("_s"), F.sum("nan_rows").alias("_nan"), F.sum("n_rows").alias("n_rows"))
             .select(
@@ -236,7 +234,7 @@ class DailyTotalsStream:
         log.info("daily totals stream: batch %d written", epoch)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        return _start(self._handle, stream, checkpoint, available_now)
+        return start_batches(self.spark, self._handle, stream, checkpoint, available_now)
 
     def table(self) -> DataFrame:
         """Serving totals: stored totals with each key's newest streamed total (NULL days not stored).

@@ -55,3 +55,14 @@ def test_raw_serving_stream_latest_copy_wins(spark, tmp_path):
     got = {r[0]: tuple(r[1:]) for r in job.table().collect()}
     assert got == {"T0": ("C0", 1.0, "x", "A"), "T1": (None, 3.0, "y", None)}
     assert job.null_ids_dropped() == 1
+
+
+def test_totals_stream_writes_few_files_per_day(spark, tmp_path):
+    landed = datetime(2024, 10, 3, 8)
+    rows = [("a.csv", i, landed, f"2024100{1 + i % 2}{i:06d}", f"C{i % 3}", 1.0, "2024-10-01T07:00:00Z", "A") for i in range(200)]
+    _rows(spark, rows).repartition(4).write.parquet(str(tmp_path / "in"))
+    job = DailyTotalsStream(spark, str(tmp_path / "out"), spark.createDataFrame([], TOTALS))
+    job.start(bronze_stream(spark, str(tmp_path / "in")), str(tmp_path / "ckpt")).awaitTermination()
+    days = sorted((tmp_path / "out/kept").glob("**/_id_day=*"))
+    assert [len(list(day.glob("*.parquet"))) for day in days] == [1, 1]
+    assert sorted(r["daily_total"] for r in job.table().collect()) == [66.0, 67.0, 67.0]
