@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.cleaning import clean_transactions
 from ledgerloom.operators.copies import count_copies, expand_copies
 from ledgerloom.operators.faults import uniform_draw
+from ledgerloom.session import durable
+
+# Hashes of repeated rows are sent to every task up to this number and joined by a shuffle beyond.
+BROADCAST_HASHES = 4_000_000
+# Rows with more copies are counted without looking for a drawn copy first.
+MANY_COPIES = 100
 
 
 def approx_distinct_customers_per_day(bronze: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -53,8 +59,17 @@ def sample_rows(bronze: DataFrame, fraction: float = 0.01, seed: int = 7) -> Dat
 
     The decision for the j-th copy of a row is a hash of (seed, source_file,
     row_idx, j), so the same seed gives the same rows on any partitioning.
+    Only rows that have a drawn copy are grouped and counted as a whole: a
+    count by hash tells beforehand how many copies a row has at most.
     """
-    copies = count_copies(bronze)
-    expanded = expand_copies(copies, "n_copies", index="_copy")
-    draw = uniform_draw(seed, F.col("source_file"), F.col("row_idx"), F.col("_copy"))
-    return expanded.where(draw < fraction).select(*bronze.columns)
+    drawn = lambda copy: uniform_draw(seed, F.col("source_file"), F.col("row_idx"), copy) < fraction
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in bronze.columns])
+    repeated = bronze.select(row_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_most")).where("_most > 1")
+    repeated = durable(repeated, "repeated-rows")
+    if repeated.count() <= BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    may_have = F.when(F.col("_most").isNull(), drawn(F.lit(1).cast("long"))).otherwise(
+        (F.col("_most") > MANY_COPIES) | F.exists(F.sequence(F.lit(1).cast("long"), F.least("_most", F.lit(MANY_COPIES))), drawn))
+    candidates = bronze.join(repeated, row_hash == repeated["_hash"], "left").where(may_have).select(*bronze.columns)
+    expanded = expand_copies(count_copies(candidates), "n_copies", index="_copy")
+    return expanded.where(drawn(F.col("_copy"))).select(*bronze.columns)

@@ -124,3 +124,18 @@ def test_anomaly_scores_find_thousandfold_outliers_held_out(spark, folder):
     assert truth and len(truth & flagged) >= 0.95 * len(truth)
     assert len(flagged - truth) <= 0.01 * len(positives)
     assert all(r["is_anomaly"] for r in scored if r["amount"] is not None and r["amount"] <= 0)
+
+
+def test_sample_groups_only_rows_that_may_be_drawn(spark, monkeypatch):
+    from ledgerloom.operators import sketches
+
+    rows = spark.range(3000).selectExpr("'f' as source_file", "id as row_idx", "if(id = 7, 150, if(id % 10 = 0, 4, 1)) as n")
+    table = rows.selectExpr("source_file", "row_idx", "explode(sequence(1, n)) as copy").drop("copy")
+    copies = sketches.expand_copies(sketches.count_copies(table), "n_copies", index="copy")
+    want = copies.where(sketches.uniform_draw(3, copies["source_file"], copies["row_idx"], copies["copy"]) < 0.05).select(*table.columns)
+    grouped = []
+    monkeypatch.setattr(sketches, "count_copies", lambda df, count=sketches.count_copies: grouped.append(df) or count(df))
+    for limit in (sketches.BROADCAST_HASHES, 0):
+        monkeypatch.setattr(sketches, "BROADCAST_HASHES", limit)
+        assert Counter(sketches.sample_rows(table, 0.05, seed=3).collect()) == Counter(want.collect())
+        assert 0 < grouped[-1].distinct().count() < 300
