@@ -184,7 +184,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_exported_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows from the files that ``write_landing_batches`` wrote, whose values may hold line breaks.
 
-    Each file is read whole by one task, so that its rows keep their order.
+    Each file is read whole by one task, so that its rows keep their order, and
+    only once.
     """
     df = (
         spark.read.schema(_RAW_TEXT_DDL)
@@ -198,10 +199,10 @@ def read_exported_batches(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("_mtime", F.col("_metadata.file_modification_time"))
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    starts = df.groupBy("_file").agg(F.min("_pos").alias("_start"))
-    return df.join(starts, "_file").select(
+    start = F.min("_pos").over(Window.partitionBy("_file"))
+    return df.select(
         "source_file",
-        (F.col("_pos") - F.col("_start")).cast("int").alias("row_idx"),
+        (F.col("_pos") - start).cast("int").alias("row_idx"),
         F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
         *[f.name for f in RAW_SCHEMA.fields],
     )

@@ -11,6 +11,7 @@ import brute
 from compare import _norm
 from datafolders import data_root
 from ledgerloom.plans import loads
+from ledgerloom.schemas import BRONZE_SCHEMA
 from ledgerloom.sources import landing
 
 
@@ -177,3 +178,13 @@ def test_writer_options_reach_the_format(spark, tmp_path):
     target = str(tmp_path / "out")
     assert write_table(spark.range(3), fmt="csv", options={"path": target, "header": "true"}) == 3
     assert spark.read.option("header", "true").csv(target).columns == ["id"]
+
+
+def test_exported_batches_are_read_once(spark, tmp_path):
+    landed = datetime(2024, 10, 1, 8)
+    rows = [(f"{name}.csv", i, landed, f"T{i}", "C1", float(i), "2024-10-01", "two\nlines") for name in "ab" for i in range(20)]
+    landing.write_landing_batches(spark.createDataFrame(rows, BRONZE_SCHEMA), str(tmp_path / "out"))
+    back = landing.read_exported_batches(spark, str(tmp_path / "out"))
+    assert back._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert sorted((r["source_file"], r["row_idx"], r["transaction_id"], r["merchant"]) for r in back.collect()) == sorted(
+        (r[0], r[1], r[3], r[7]) for r in rows)
