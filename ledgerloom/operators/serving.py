@@ -54,8 +54,14 @@ def upsert(
     keys: Sequence[str],
     values: Sequence[str],
     order: Sequence[str],
+    *,
+    few_copies: bool = False,
 ) -> DataFrame:
-    """Stored rows after applying ``incoming`` in ``order``: the last incoming row per key wins outright."""
+    """Stored rows after applying ``incoming`` in ``order``: the last incoming row per key wins outright.
+
+    With ``few_copies``, for keys that ``incoming`` does not repeat much, rows are
+    moved before they are compared, which saves sorting them where they are read.
+    """
     keys, values, order = list(keys), list(values), list(order)
     types = {c: incoming.schema[c].dataType for c in order}
     cur = current.select(
@@ -66,7 +72,10 @@ def upsert(
         *keys, F.struct(F.lit(1).alias("_prio"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                         *values).alias("_r")
     )
-    return cur.unionByName(inc).groupBy(*keys).agg(F.max("_r").alias("_r")).select(
+    both = cur.unionByName(inc)
+    if few_copies:
+        both = both.repartition(*keys)
+    return both.groupBy(*keys).agg(F.max("_r").alias("_r")).select(
         *keys, *[F.col(f"_r.{v}").alias(v) for v in values]
     )
 

@@ -18,8 +18,10 @@ nor a reader goes through all batches since the stream began.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +48,24 @@ def bronze_stream(spark: SparkSession, folder: str, files_per_trigger: int | Non
     return reader.parquet(folder)
 
 
+@contextmanager
+def _picked(rows: DataFrame, *, last: bool = False) -> Iterator[DataFrame]:
+    """One of a batch's ``rows`` per ID, the first or last to arrive, for use inside the ``with`` block.
+
+    Most IDs occur once in a batch, so only rows whose ID has the same hash as another row's are moved and compared.
+    """
+    key = F.hash("transaction_id")
+    repeated = rows.groupBy(key.alias("_hash")).count().where("count > 1").select("_hash").persist()
+    try:
+        if repeated.count() > BROADCAST_KEYS:
+            yield pick_by_arrival(rows, last=last)
+        else:
+            single, several = (rows.join(F.broadcast(repeated), key == repeated["_hash"], how) for how in ("left_anti", "left_semi"))
+            yield single.unionByName(pick_by_arrival(several, last=last))
+    finally:
+        repeated.unpersist()
+
+
 class RawServingStream:
     """Upserts streamed raw rows into the serving table keyed on transaction_id."""
 
@@ -57,14 +77,10 @@ class RawServingStream:
             F.sum("null_ids").alias("null_ids"), F.max("epoch").alias("epoch")), fold_every=fold_every)
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
-        dropped = Observation(f"null-ids-{epoch}")
-        batch = batch.observe(dropped, F.count_if(F.col("transaction_id").isNull()).alias("n"))
-        last = pick_by_arrival(
-            batch.where(F.col("transaction_id").isNotNull()).select("transaction_id", *ARRIVAL_COLUMNS, *VALUE_COLUMNS),
-            last=True,
-        )
-        self.rows.write(last, epoch)
-        n = int(dropped.get["n"])
+        rows = batch.where(F.col("transaction_id").isNotNull()).select("transaction_id", *ARRIVAL_COLUMNS, *VALUE_COLUMNS)
+        with _picked(rows, last=True) as last:
+            self.rows.write(last, epoch)
+        n = batch.where(F.col("transaction_id").isNull()).count()
         self.dropped.write(self.spark.createDataFrame([(n,)], "null_ids long"), epoch)
         log.info("raw serving stream: batch %d, %d rows with a NULL ID dropped", epoch, n)
 
@@ -81,7 +97,8 @@ class RawServingStream:
         log_rows = self.rows.read()
         if log_rows is None:
             return self.served
-        return upsert(self.served, log_rows, ["transaction_id"], VALUE_COLUMNS, ARRIVAL_COLUMNS).select(*RAW_COLUMNS)
+        # The log has an ID once per batch at most.
+        return upsert(self.served, log_rows, ["transaction_id"], VALUE_COLUMNS, ARRIVAL_COLUMNS, few_copies=True).select(*RAW_COLUMNS)
 
 
 _FIRST_COPY_COLUMNS = ["transaction_id", *ARRIVAL_COLUMNS, "customer_id", "amount", "transaction_date"]
@@ -168,8 +185,7 @@ class DailyTotalsStream:
         self.deltas = EpochLog(spark, root, "deltas", _summed_deltas, schema=_DELTAS_SCHEMA, partition_by=["_day"], fold_every=fold_every)
         self.totals = EpochLog(spark, root, "totals_log", _latest_totals, fold_every=fold_every)
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        first = pick_by_arrival(batch.select(*_FIRST_COPY_COLUMNS))
+    def _candidates(self, first: DataFrame) -> DataFrame:
         return _id_key(first).select(
             *_ID_KEY,
             F.struct(*ARRIVAL_COLUMNS).alias("arrival"),
@@ -180,16 +196,17 @@ class DailyTotalsStream:
         )
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
-        cand = self._candidates(batch)
-        kept = self.kept.read(before=epoch)
-        if kept is None:
-            changes = cand.withColumn("replaced", F.lit(None).cast(f"struct<{_COPY}>"))
-        else:
-            ids = _id_key(batch.select("transaction_id"))
-            latest = _latest_kept(_with_keys_of(_partition_filter(kept, ids, "_id_day"), ids, _ID_KEY))
-            latest = latest.select(*_ID_KEY, F.struct(*_COPY_COLUMNS).alias("replaced"))
-            changes = cand.join(latest, _ID_KEY, "left").where(F.col("replaced").isNull() | (F.col("arrival") < F.col("replaced.arrival")))
-        self.kept.write(changes, epoch)
+        with _picked(batch.select(*_FIRST_COPY_COLUMNS)) as first:
+            cand = self._candidates(first)
+            kept = self.kept.read(before=epoch)
+            if kept is None:
+                changes = cand.withColumn("replaced", F.lit(None).cast(f"struct<{_COPY}>"))
+            else:
+                ids = _id_key(batch.select("transaction_id"))
+                latest = _latest_kept(_with_keys_of(_partition_filter(kept, ids, "_id_day"), ids, _ID_KEY))
+                latest = latest.select(*_ID_KEY, F.struct(*_COPY_COLUMNS).alias("replaced"))
+                changes = cand.join(latest, _ID_KEY, "left").where(F.col("replaced").isNull() | (F.col("arrival") < F.col("replaced.arrival")))
+            self.kept.write(changes, epoch)
         changes = self.kept.written(epoch)
 
         def contribution(row: str | None, sign: int) -> DataFrame:

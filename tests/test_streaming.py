@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 
+from ledgerloom.operators.arrival import pick_by_arrival
 from ledgerloom.schemas import BRONZE_SCHEMA
+from ledgerloom.streaming import serving_stream
 from ledgerloom.streaming.serving_stream import DailyTotalsStream, RawServingStream, bronze_stream
 
 TOTALS = "customer_id string, transaction_date date, daily_total double"
@@ -57,6 +59,35 @@ def test_raw_serving_stream_latest_copy_wins(spark, tmp_path):
     assert job.null_ids_dropped() == 1
 
 
+def test_batch_compares_only_repeated_ids(spark, monkeypatch):
+    landed = datetime(2024, 10, 1, 8)
+    ids = ["T1", "T2", "T1", None, "T3", None, "T1"]
+    rows = _rows(spark, [(f"{'ba'[i % 2]}.csv", i, landed, t, f"C{i}", 1.0, "x", "A") for i, t in enumerate(ids)])
+    compared = []
+
+    def pick(df, **options):
+        compared.append(sorted(str(r["transaction_id"]) for r in df.collect()))
+        return pick_by_arrival(df, **options)
+
+    monkeypatch.setattr(serving_stream, "pick_by_arrival", pick)
+    for limit in (serving_stream.BROADCAST_KEYS, 0):
+        monkeypatch.setattr(serving_stream, "BROADCAST_KEYS", limit)
+        for last, want in ((True, {"C1", "C4", "C5", "C6"}), (False, {"C0", "C1", "C3", "C4"})):
+            with serving_stream._picked(rows, last=last) as picked:
+                got = [r["customer_id"] for r in picked.collect()]
+                assert len(got) == 4 and set(got) == want
+    assert compared == 2 * [["None", "None", "T1", "T1", "T1"]] + 2 * [sorted(map(str, ids))]
+
+
+def test_serving_rows_are_moved_before_they_are_sorted(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    _rows(spark, [("a.csv", 0, datetime(2024, 10, 1, 8), "T1", "C1", 2.0, "z", "B")]).write.parquet(folder)
+    job = RawServingStream(spark, str(tmp_path / "out"), spark.createDataFrame([], SERVED))
+    job.start(bronze_stream(spark, folder), str(tmp_path / "ckpt")).awaitTermination()
+    plan = job.table()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
 def test_totals_stream_writes_few_files_per_day(spark, tmp_path):
     landed = datetime(2024, 10, 3, 8)
     rows = [("a.csv", i, landed, f"2024100{1 + i % 2}{i:06d}", f"C{i % 3}", 1.0, "2024-10-01T07:00:00Z", "A") for i in range(200)]
